@@ -86,12 +86,12 @@ def customer_arrivals(raw: DataFrame, batch: int = CUSTOMER_BATCH) -> DataFrame:
 
 def incident_arrivals(raw: DataFrame, batch: F.Column | int = INCIDENT_BATCH) -> DataFrame:
     """Incident places with first appearance by earliest recebido_em, then id."""
+    lote = batch if isinstance(batch, F.Column) else F.lit(batch)
     rows = raw.select(
         normalize_city("cidade").alias("cidade"), normalize_state("estado").alias("estado"),
-        "recebido_em", "id_ocorrencia",
+        "recebido_em", "id_ocorrencia", lote.alias("_lote"),
     ).where(F.col("estado").isNotNull())
-    lote = batch if isinstance(batch, F.Column) else F.lit(batch)
-    order = F.struct(lote.alias("lote"), F.col("recebido_em").alias("ts"), F.col("id_ocorrencia").alias("id"))
+    order = F.struct(F.col("_lote").alias("lote"), F.col("recebido_em").alias("ts"), F.col("id_ocorrencia").alias("id"))
     return first_appearance(rows, order)
 
 
