@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.dates import parse_date_text
 from gridstar.functions.text import clean_person_name, normalize_city, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates
@@ -145,3 +146,12 @@ def conform_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean meter readings with the common path and write them."""
     out = job_dir(spark, "conform_readings")
     return write_parquet(clean_readings(tables.medicoes(spark, source_dir)), f"{out}/medicoes_energia")
+
+
+# Reference SQL (DuckDB over the raw tables as views).
+CONFORM_LOSSES_SQL = (
+    f"SELECT p.id_perda, p.data_perda, p.estado, p.perda_tecnica_kwh, p.perda_nao_tecnica_kwh, s.id_estado FROM "
+    f"(SELECT id_perda, {S.parse_date('data_perda')} AS data_perda, {S.state('estado')} AS estado, perda_tecnica_kwh, "
+    f"perda_nao_tecnica_kwh FROM (SELECT DISTINCT * FROM perdas_energia)) p LEFT JOIN "
+    f"(SELECT estado, min(id_estado) AS id_estado FROM dim_localidade GROUP BY 1) s ON p.estado = s.estado"
+)

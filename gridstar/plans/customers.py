@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.dates import parse_date_text, year_month
 from gridstar.functions.text import clean_person_name, normalize_state
 from gridstar.operators.dedup import differing_columns, drop_exact_duplicates
@@ -33,3 +34,24 @@ def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids sent with differing contents, and which columns differ."""
     return differing_columns(tables.clientes(spark, source_dir), "id_cliente")
+
+
+# Reference SQL (DuckDB over the raw tables as views).
+NEW_CUSTOMERS_BY_MONTH_SQL = (
+    f"WITH r AS (SELECT id_cliente, {S.state('estado')} AS estado, {S.parse_date('data_adesao')} AS data "
+    f"FROM (SELECT DISTINCT * FROM clientes)), f AS (SELECT * FROM r WHERE data IS NOT NULL QUALIFY row_number() OVER "
+    f"(PARTITION BY id_cliente ORDER BY data, estado NULLS LAST) = 1) "
+    f"SELECT {S.year_month('data')} AS mes, estado, count(*) AS novos FROM f GROUP BY 1, 2"
+)
+
+_CUSTOMER_COLUMNS = ("nome_cliente", "cidade", "estado", "tipo_cliente", "data_adesao")
+CONFLICTING_CUSTOMER_RECORDS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM clientes), g AS (SELECT id_cliente, count(*) AS versoes, "
+    + ", ".join(
+        f"(min({c}) IS DISTINCT FROM max({c}) OR (count({c}) > 0 AND count({c}) < count(*))) AS d_{c}"
+        for c in _CUSTOMER_COLUMNS
+    )
+    + " FROM d GROUP BY 1 HAVING count(*) >= 2) SELECT id_cliente, versoes, list_filter(["
+    + ", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _CUSTOMER_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS colunas_diferentes FROM g"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.dates import year_month
 from gridstar.operators.sizing import broadcast_if_small
 from gridstar.plans.conform import clean_losses
@@ -56,3 +57,36 @@ def losses_vs_consumption_by_state_month(spark: SparkSession, source_dir: str) -
     joined = losses.join(consumption, ["estado", "mes"], "full")
     denom = F.col("perdas") + F.col("consumo")
     return joined.select("estado", "mes", "perdas", "consumo", F.when(denom != 0, F.col("perdas") / denom).alias("indice"))
+
+
+# Reference SQL (DuckDB over the raw tables as views).
+_LOSSES = (
+    f"SELECT {S.state('estado')} AS estado, {S.parse_date('data_perda')} AS data, perda_tecnica_kwh, "
+    f"perda_nao_tecnica_kwh FROM (SELECT DISTINCT * FROM perdas_energia)"
+)
+_DATED_LOSSES = f"SELECT *, {S.year_month('data')} AS mes FROM ({_LOSSES}) WHERE estado IS NOT NULL AND data IS NOT NULL"
+
+MONTHLY_LOSSES_BY_STATE_SQL = (
+    f"WITH m AS (SELECT estado, mes, count(*) AS registros, sum(perda_tecnica_kwh) AS tecnica, "
+    f"sum(perda_nao_tecnica_kwh) AS nao_tecnica FROM ({_DATED_LOSSES}) GROUP BY 1, 2), "
+    f"s AS (SELECT estado, min(id_estado) AS id_estado FROM dim_localidade GROUP BY 1) "
+    f"SELECT m.estado, m.mes, s.id_estado, m.registros, m.tecnica, m.nao_tecnica, "
+    f"CASE WHEN m.tecnica + m.nao_tecnica <> 0 THEN m.nao_tecnica / (m.tecnica + m.nao_tecnica) END AS parcela_nao_tecnica "
+    f"FROM m LEFT JOIN s ON m.estado = s.estado"
+)
+
+LOSS_TOTALS_BY_STATE_YEAR_SQL = (
+    f"WITH y AS (SELECT estado, CAST(year(data) AS INTEGER) AS ano, coalesce(sum(perda_tecnica_kwh), 0) AS tecnica, "
+    f"coalesce(sum(perda_nao_tecnica_kwh), 0) AS nao_tecnica FROM ({_DATED_LOSSES}) GROUP BY 1, 2) "
+    f"SELECT estado, ano, tecnica, nao_tecnica, tecnica + nao_tecnica AS total, "
+    f"CAST(rank() OVER (PARTITION BY ano ORDER BY tecnica + nao_tecnica DESC) AS INTEGER) AS posicao FROM y"
+)
+
+LOSSES_VS_CONSUMPTION_BY_STATE_MONTH_SQL = (
+    f"WITH l AS (SELECT estado, mes, sum(coalesce(perda_tecnica_kwh, 0) + coalesce(perda_nao_tecnica_kwh, 0)) AS perdas "
+    f"FROM ({_DATED_LOSSES}) GROUP BY 1, 2), "
+    f"c AS (SELECT estado, {S.year_month('data')} AS mes, sum(consumo_kwh) AS consumo FROM ({S.PLACED_READINGS}) GROUP BY 1, 2) "
+    f"SELECT coalesce(l.estado, c.estado) AS estado, coalesce(l.mes, c.mes) AS mes, l.perdas, c.consumo, "
+    f"CASE WHEN l.perdas + c.consumo <> 0 THEN l.perdas / (l.perdas + c.consumo) END AS indice "
+    f"FROM l FULL OUTER JOIN c ON l.estado = c.estado AND l.mes = c.mes"
+)

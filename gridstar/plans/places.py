@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.keys import CITY_KEY_WIDTH, STATE_KEY_WIDTH, zero_pad_key
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dimension import (
@@ -176,3 +177,81 @@ def customers_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
     return keyed.groupBy("id_cidade_estado", normalize_kind("tipo_cliente").alias("classe")).agg(
         F.countDistinct("id_cliente").alias("clientes")
     )
+
+
+# Reference SQL (DuckDB over the raw tables as views).
+_INCIDENT_PLACES = (
+    f"SELECT {S.city('cidade')} AS cidade, {S.state('estado')} AS estado, recebido_em, id_ocorrencia "
+    f"FROM ocorrencias_tecnicas WHERE {S.state('estado')} IS NOT NULL"
+)
+_STORED = f"SELECT {S.city('cidade')} AS cidade, {S.state('estado')} AS estado FROM dim_localidade"
+
+NORMALIZE_PLACE_SPELLINGS_SQL = (
+    f"SELECT cidade, estado, {S.city('cidade')} AS cidade_norm, {S.state('estado')} AS estado_norm, count(*) AS linhas "
+    f"FROM (SELECT cidade, estado FROM clientes UNION ALL SELECT cidade, estado FROM ocorrencias_tecnicas) GROUP BY 1, 2"
+)
+
+FIND_NEW_LOCATIONS_SQL = (
+    f"SELECT i.cidade, i.estado, NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.estado = i.estado) AS estado_novo, "
+    f"count(*) AS ocorrencias FROM ({_INCIDENT_PLACES}) i "
+    f"WHERE NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.cidade = i.cidade AND s.estado = i.estado) GROUP BY 1, 2, 3"
+)
+
+FIND_NEW_STATES_SQL = (
+    f"SELECT estado, count(*) AS linhas FROM (SELECT {S.state('estado')} AS estado FROM ocorrencias_tecnicas "
+    f"UNION ALL SELECT {S.state('estado')} FROM clientes) r WHERE estado IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.estado = r.estado) GROUP BY 1"
+)
+
+LOOKUP_LOCATION_KEYS_SQL = (
+    f"SELECT o.id_ocorrencia, o.cidade, o.estado, d.id_cidade, d.id_estado, d.id_cidade_estado FROM "
+    f"(SELECT id_ocorrencia, {S.city('cidade')} AS cidade, {S.state('estado')} AS estado FROM ocorrencias_tecnicas) o "
+    f"LEFT JOIN dim_localidade d ON o.cidade = d.cidade AND o.estado = d.estado"
+)
+
+ASSIGN_SERIAL_LOCATION_IDS_SQL = (
+    "SELECT row_number() OVER (ORDER BY estado NULLS LAST, cidade NULLS LAST, id_cidade, id_estado, id_cidade_estado) "
+    "AS id_localidade, cidade, estado, id_cidade, id_estado, id_cidade_estado FROM dim_localidade"
+)
+
+LEGACY_COMPOSITE_KEY_COLLISIONS_SQL = (
+    "SELECT id_cidade_estado, count(*) AS lugares, list_sort(list(cidade || '/' || estado)) AS cidades "
+    "FROM dim_localidade GROUP BY 1 HAVING count(*) >= 2"
+)
+
+EXPORT_DIMENSION_LEGACY_KEYS_SQL = (
+    "SELECT cidade, estado, printf('%03d', id_cidade) AS cidade_txt, printf('%02d', id_estado) AS estado_txt, "
+    "printf('%03d', id_cidade) || printf('%02d', id_estado) AS composta_txt FROM dim_localidade"
+)
+
+BUILD_LOCATION_DIM_SQL = (
+    f"WITH p AS (SELECT DISTINCT {S.city('cidade')} AS cidade, {S.state('estado')} AS estado FROM clientes "
+    f"WHERE {S.state('estado')} IS NOT NULL), "
+    f"c AS (SELECT cidade, row_number() OVER (ORDER BY cidade) AS id_cidade FROM (SELECT DISTINCT cidade FROM p)), "
+    f"s AS (SELECT estado, row_number() OVER (ORDER BY estado) AS id_estado FROM (SELECT DISTINCT estado FROM p)) "
+    f"SELECT p.cidade, p.estado, c.id_cidade, s.id_estado, c.id_cidade * 100 + s.id_estado AS id_cidade_estado "
+    f"FROM p JOIN c USING (cidade) JOIN s USING (estado)"
+)
+
+EXTEND_LOCATION_DIM_SQL = (
+    f"WITH f AS (SELECT * FROM ({_INCIDENT_PLACES}) QUALIFY row_number() OVER "
+    f"(PARTITION BY cidade, estado ORDER BY recebido_em, id_ocorrencia) = 1), "
+    f"n AS (SELECT *, row_number() OVER (ORDER BY recebido_em, id_ocorrencia, cidade, estado) AS k FROM f "
+    f"WHERE NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.cidade = f.cidade AND s.estado = f.estado)), "
+    f"ns AS (SELECT estado, row_number() OVER (ORDER BY min(k)) + (SELECT coalesce(max(id_estado), 0) FROM dim_localidade) "
+    f"AS id_estado FROM n WHERE NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.estado = n.estado) GROUP BY 1), "
+    f"st AS (SELECT {S.state('estado')} AS estado, min(id_estado) AS id_estado FROM dim_localidade GROUP BY 1 "
+    f"UNION ALL SELECT estado, id_estado FROM ns) "
+    f"SELECT cidade, estado, id_cidade, id_estado, id_cidade_estado FROM dim_localidade UNION ALL "
+    f"SELECT n.cidade, n.estado, (SELECT coalesce(max(id_cidade), 0) FROM dim_localidade) + n.k AS id_cidade, st.id_estado, "
+    f"((SELECT coalesce(max(id_cidade), 0) FROM dim_localidade) + n.k) * 100 + st.id_estado FROM n JOIN st USING (estado)"
+)
+
+INCIDENTS_AT_NEW_PLACES_SQL = (
+    f"WITH r AS (SELECT {S.city('cidade')} AS cidade, {S.state('estado')} AS estado FROM "
+    f"(SELECT DISTINCT * FROM ocorrencias_tecnicas) WHERE {S.state('estado')} IS NOT NULL), "
+    f"f AS (SELECT r.*, NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.cidade = r.cidade AND s.estado = r.estado) AS novo FROM r) "
+    f"SELECT estado, count(*) AS ocorrencias, count(*) FILTER (WHERE novo) AS em_lugar_novo, "
+    f"count(DISTINCT cidade) FILTER (WHERE novo) AS lugares_novos, "
+    f"NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.estado = f.estado) AS estado_novo FROM f GROUP BY estado"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.dates import format_dmy, parse_date_text
 from gridstar.functions.text import is_blank, trim_unicode
 from gridstar.operators.checks import check_column_types_of, duplicate_keys, orphan_references
@@ -153,3 +154,33 @@ def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_spelling.groupBy("cidade", "estado").agg(
         F.count(F.lit(1)).alias("grafias"), F.sum("_n").alias("linhas"), most.alias("_m")
     ).select("cidade", "estado", "grafias", "linhas", F.col("_m.bruta").alias("mais_comum"))
+
+
+# Reference SQL (DuckDB over the raw tables as views).
+PARSE_DATE_TEXTS_SQL = (
+    f"SELECT bruto, {S.parse_date('bruto')} AS data, strftime({S.parse_date('bruto')}, '%d/%m/%Y') AS texto FROM "
+    f"(SELECT DISTINCT bruto FROM (SELECT data_adesao AS bruto FROM clientes UNION ALL SELECT data_ocorrencia FROM "
+    f"ocorrencias_tecnicas UNION ALL SELECT data_perda FROM perdas_energia UNION ALL SELECT data_medicao FROM "
+    f"medicoes_energia) WHERE bruto IS NOT NULL)"
+)
+
+CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, {k} AS chave, count(*) AS linhas FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} "
+    f"HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in tables.PRIMARY_KEYS.items()
+)
+
+STATE_CODE_ANOMALIES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, estado, count(*) AS linhas FROM {t} WHERE estado IS NULL OR NOT "
+    f"regexp_full_match(upper({S.trim('estado')}), '[A-Z]{{2}}') GROUP BY estado"
+    for t in ("clientes", "ocorrencias_tecnicas", "perdas_energia")
+)
+
+CITY_SPELLING_VARIANTS_SQL = (
+    f"WITH r AS (SELECT cidade AS bruta, {S.city('cidade')} AS cidade, {S.state('estado')} AS estado FROM "
+    f"(SELECT cidade, estado FROM clientes UNION ALL SELECT cidade, estado FROM ocorrencias_tecnicas)), "
+    f"s AS (SELECT cidade, estado, bruta, count(*) AS n FROM r WHERE estado IS NOT NULL GROUP BY 1, 2, 3) "
+    f"SELECT cidade, estado, count(*) OVER p AS grafias, sum(n) OVER p AS linhas, bruta AS mais_comum FROM s "
+    f"WINDOW p AS (PARTITION BY cidade, estado) "
+    f"QUALIFY row_number() OVER (PARTITION BY cidade, estado ORDER BY n DESC, bruta NULLS FIRST) = 1"
+)

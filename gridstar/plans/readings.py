@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridstar.functions import sql_text as S
 from gridstar.functions.dates import months_between_labels, parse_date_text, year_month
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates, latest_per_key
@@ -257,3 +258,74 @@ def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
         "id_medicao", "id_cliente", "data_medicao", "consumo_kwh", "recebido_em", "motivos"
     )
     return write_parquet(bad, f"{out}/medicoes_quarentena")
+
+
+# Reference SQL (DuckDB over the raw tables as views) stating what the reports return.
+_MONTHLY = (
+    f"SELECT id_cliente, {S.year_month('data')} AS mes, count(*) AS leituras, sum(consumo_kwh) AS consumo "
+    f"FROM ({S.USABLE_READINGS}) GROUP BY 1, 2"
+)
+
+CONSUMPTION_BY_CUSTOMER_MONTH_SQL = _MONTHLY
+
+CONSUMPTION_BY_PLACE_MONTH_SQL = (
+    f"SELECT estado, cidade, {S.year_month('data')} AS mes, count(DISTINCT id_cliente) AS clientes, "
+    f"sum(consumo_kwh) AS consumo FROM ({S.PLACED_READINGS}) GROUP BY 1, 2, 3"
+)
+
+CONSUMPTION_BY_CUSTOMER_TYPE_YEAR_SQL = (
+    f"WITH c AS (SELECT id_cliente, min({S.kind('tipo_cliente')}) AS classe FROM clientes GROUP BY 1) "
+    f"SELECT c.classe, CAST(year(u.data) AS INTEGER) AS ano, count(DISTINCT u.id_cliente) AS clientes, "
+    f"count(*) AS leituras, sum(u.consumo_kwh) AS consumo "
+    f"FROM ({S.USABLE_READINGS}) u LEFT JOIN c ON u.id_cliente = c.id_cliente GROUP BY 1, 2"
+)
+
+TOP_CONSUMERS_PER_STATE_SQL = (
+    f"WITH y AS (SELECT estado, CAST(year(data) AS INTEGER) AS ano, id_cliente, sum(consumo_kwh) AS consumo "
+    f"FROM ({S.PLACED_READINGS}) GROUP BY 1, 2, 3) "
+    f"SELECT estado, ano, CAST(row_number() OVER (PARTITION BY estado, ano ORDER BY consumo DESC, id_cliente) AS INTEGER) "
+    f"AS posicao, id_cliente, consumo FROM y QUALIFY posicao <= 5"
+)
+
+CONSUMPTION_MOVING_AVERAGE_3M_SQL = (
+    f"WITH m AS (SELECT *, CAST(substr(mes, 1, 4) AS INTEGER) * 12 + CAST(substr(mes, 6, 2) AS INTEGER) AS k "
+    f"FROM ({_MONTHLY})) "
+    f"SELECT a.id_cliente, a.mes, a.consumo, avg(b.consumo) AS media_3m, CAST(count(*) AS INTEGER) AS meses "
+    f"FROM m a JOIN m b ON a.id_cliente = b.id_cliente AND b.k BETWEEN a.k - 2 AND a.k GROUP BY 1, 2, 3"
+)
+
+CONSUMPTION_YOY_BY_STATE_SQL = (
+    f"WITH y AS (SELECT estado, CAST(year(data) AS INTEGER) AS ano, sum(consumo_kwh) AS consumo "
+    f"FROM ({S.PLACED_READINGS}) GROUP BY 1, 2) "
+    f"SELECT a.estado, a.ano, a.consumo, b.consumo AS anterior, "
+    f"CASE WHEN b.consumo <> 0 THEN (a.consumo - b.consumo) / b.consumo END AS variacao "
+    f"FROM y a LEFT JOIN y b ON a.estado = b.estado AND b.ano = a.ano - 1"
+)
+
+READING_GAPS_PER_CUSTOMER_SQL = (
+    f"WITH g AS (SELECT id_cliente, min(mes) AS primeiro, max(mes) AS ultimo, CAST(count(*) AS INTEGER) AS meses_com "
+    f"FROM ({_MONTHLY}) GROUP BY 1) "
+    f"SELECT id_cliente, primeiro, ultimo, meses_com, CAST((CAST(substr(ultimo, 1, 4) AS INTEGER) * 12 + "
+    f"CAST(substr(ultimo, 6, 2) AS INTEGER)) - (CAST(substr(primeiro, 1, 4) AS INTEGER) * 12 + "
+    f"CAST(substr(primeiro, 6, 2) AS INTEGER)) + 1 - meses_com AS INTEGER) AS meses_sem FROM g WHERE meses_sem > 0"
+)
+
+ESTIMATED_READING_SHARE_SQL = (
+    f"WITH r AS (SELECT {S.year_month(S.parse_date('data_medicao'))} AS mes, {S.kind('tipo_medicao')} AS tipo "
+    f"FROM (SELECT DISTINCT * FROM medicoes_energia)), c AS (SELECT mes, tipo, count(*) AS leituras FROM r "
+    f"WHERE mes IS NOT NULL GROUP BY 1, 2) "
+    f"SELECT mes, tipo, leituras, leituras / sum(leituras) OVER (PARTITION BY mes) AS parcela FROM c"
+)
+
+LATE_READINGS_REPORT_SQL = (
+    f"WITH r AS (SELECT {S.parse_date('data_medicao')} AS data, recebido_em FROM (SELECT DISTINCT * FROM medicoes_energia)) "
+    f"SELECT {S.year_month('data')} AS mes, count(*) AS leituras, "
+    f"count(*) FILTER (WHERE {S.utc_date('recebido_em')} - data > 30) AS atrasadas, "
+    f"CAST(max({S.utc_date('recebido_em')} - data) AS INTEGER) AS max_atraso_dias FROM r WHERE data IS NOT NULL GROUP BY 1"
+)
+
+CHECK_READING_CUSTOMER_FK_SQL = (
+    "SELECT id_cliente, count(*) AS leituras, min(id_medicao) AS primeira_leitura FROM medicoes_energia m "
+    "WHERE id_cliente IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clientes c WHERE c.id_cliente = m.id_cliente) "
+    "GROUP BY 1"
+)
