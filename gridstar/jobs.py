@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstar.plans import conform, customers, incidents, landing, losses, places, quality, readings, star
+from gridstar.plans import conform, customers, incidents, increments, landing, losses, places, quality, readings, star
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_person_names": customers.clean_person_names,
@@ -58,6 +58,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incidents_at_new_places": places.incidents_at_new_places,
     "check_fact_location_keys": star.check_fact_location_keys,
     "write_readings_partitioned": readings.write_readings_partitioned,
+    "incremental_load_readings": increments.incremental_load_readings,
+    "merge_reading_corrections": increments.merge_reading_corrections,
     "extend_location_dim_batches": places.extend_location_dim_batches,
     "approx_distinct_customers_by_place": readings.approx_distinct_customers_by_place,
     "approx_repair_time_quantiles": incidents.approx_repair_time_quantiles,
