@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from gridstar.functions.text import col_of, trim_unicode
 
-# An optional time part after the date, separated by a space or 'T'; ignored.
-_TIME = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)?"
+# A time part after the date, separated by a space or 'T'; it is ignored.
+_TIME = r"^\d{1,2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?$"
 
-# Accepted date layouts, tried in order: year-month-day, then day/month/year,
-# then day-month-year; one- or two-digit day and month, four-digit year.
+# Accepted date layouts, tried in order, with the digit shapes each allows:
+# year-month-day, then day/month/year, then day-month-year; one- or
+# two-digit day and month, four-digit year.
+_DM = ("9", "99")
 DATE_LAYOUTS = (
-    (rf"^(\d{{4}})-(\d{{1,2}})-(\d{{1,2}}){_TIME}$", ("y", "m", "d")),
-    (rf"^(\d{{1,2}})/(\d{{1,2}})/(\d{{4}}){_TIME}$", ("d", "m", "y")),
-    (rf"^(\d{{1,2}})-(\d{{1,2}})-(\d{{4}}){_TIME}$", ("d", "m", "y")),
+    ("yyyy-M-d", tuple(f"9999-{m}-{d}" for m in _DM for d in _DM)),
+    ("d/M/yyyy", tuple(f"{d}/{m}/9999" for d in _DM for m in _DM)),
+    ("d-M-yyyy", tuple(f"{d}-{m}-9999" for d in _DM for m in _DM)),
 )
 
 # Portuguese month names, January first, and their three-letter forms.
@@ -32,21 +34,25 @@ WEEKDAY_NAMES_PT = (
 WEEKDAY_ABBREV_PT = ("Seg", "Ter", "Qua", "Qui", "Sex", "Sáb", "Dom")
 
 
-def _layout_date(text: Column, pattern: str, order: tuple[str, str, str]) -> Column:
-    parts = {name: F.regexp_extract(text, pattern, i + 1) for i, name in enumerate(order)}
-    iso = F.concat_ws("-", parts["y"], parts["m"], parts["d"])
-    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-M-d"))
-
-
 def parse_date_text(c: Column | str) -> Column:
     """Parse a date text leniently; anything unreadable or impossible is null.
 
     The text is trimmed, then read as yyyy-M-d, else d/M/yyyy, else d-M-yyyy,
-    each optionally followed by a time that is ignored.  A date column passes
-    through unchanged and a timestamp is cut to its date.
+    each optionally followed by a space or 'T' and a time that is ignored.
+    The layout is picked by the text's digit shape (digits mapped to 9 with
+    ``translate``, no regular expression), then parsed strictly, so impossible
+    dates give null.  A date column passes through unchanged and a timestamp
+    is cut to its date.
     """
     text = trim_unicode(col_of(c).cast("string"))
-    return F.coalesce(*[_layout_date(text, p, o) for p, o in DATE_LAYOUTS])
+    day = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+    rest = F.substring(text, F.length(day) + 2, 1 << 30)
+    time_ok = (F.length(text) == F.length(day)) | rest.rlike(_TIME)
+    shape = F.translate(day, "0123456789", "9999999999")
+    parsed = F.lit(None).cast("date")
+    for fmt, shapes in reversed(DATE_LAYOUTS):
+        parsed = F.when(shape.isin(*shapes), F.try_to_date(day, fmt)).otherwise(parsed)
+    return F.when(time_ok, parsed)
 
 
 def format_dmy(c: Column | str) -> Column:

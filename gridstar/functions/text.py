@@ -13,8 +13,14 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware whitespace at either end of a text (tabs, no-break spaces ...).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Honorifics removed from person names, as whole words with an optional dot.
 HONORIFICS = ("sr", "sra", "srta", "dr", "dra", "prof", "profª")
@@ -56,8 +62,11 @@ def null_to_empty(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Strip Unicode whitespace at both ends; inner runs stay."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    """Strip Unicode whitespace at both ends; inner runs stay.
+
+    ``trim`` with a character set runs without a regular expression.
+    """
+    return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
 def strip_accents(c: Column | str) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from gridstar.functions.keys import composite_key
 from gridstar.functions.text import normalize_city, normalize_state
-from gridstar.operators.numbering import next_key, number_rows
+from gridstar.operators.numbering import number_rows
 from gridstar.operators.sizing import broadcast_if_small
+from gridstar.session import materialize
 
 DIM_COLUMNS = ("cidade", "estado", "id_cidade", "id_estado", "id_cidade_estado")
 PLACE = ("cidade", "estado")
@@ -64,21 +65,29 @@ def extend_location_dim(stored: DataFrame, arrivals: DataFrame, batch_col: str |
     its name is already stored.  Returns the merged dimension and the number
     of added places.  With ``batch_col`` the added rows carry ``ordem.<batch_col>``
     and stored rows 0 in a ``lote`` column.
+
+    The unseen places are materialised once; numbering, state keys and the
+    size checks of the final joins all read that one result.
     """
+    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("id_cidade").alias("c"), F.max("id_estado").alias("e")).first()
+    stored_rows = stats["n"]
+    city_start = 1 if stats["c"] is None else int(stats["c"]) + 1
+    state_start = 1 if stats["e"] is None else int(stats["e"]) + 1
+
     stored_keys = normalize_places(stored.select(*DIM_COLUMNS))
     known = stored_keys.select(*PLACE).distinct()
-    new_places = arrivals.join(known, list(PLACE), "left_anti")
+    unseen = materialize(arrivals.join(broadcast_if_small(known, rows=stored_rows), list(PLACE), "left_anti"))
+    added = unseen.count()
 
     known_states = stored_keys.groupBy("estado").agg(F.min("id_estado").alias("id_estado"))
-    state_first = new_places.groupBy("estado").agg(F.min(F.struct("ordem", "cidade")).alias("_first"))
-    new_states = state_first.join(known_states.select("estado"), "estado", "left_anti")
-    state_start = next_key(stored, "id_estado")
-    new_states, _ = number_rows(new_states, ["_first", "estado"], name="id_estado", start=state_start)
+    state_first = unseen.groupBy("estado").agg(F.min(F.struct("ordem", "cidade")).alias("_first"))
+    new_states = materialize(state_first.join(broadcast_if_small(known_states, rows=stored_rows), "estado", "left_anti"))
+    n_new_states = new_states.count()
+    new_states, _ = number_rows(new_states, ["_first", "estado"], name="id_estado", start=state_start, rows=n_new_states)
     all_states = known_states.unionByName(new_states.select("estado", "id_estado"))
 
-    city_start = next_key(stored, "id_cidade")
-    numbered, added = number_rows(new_places, ["ordem", "cidade", "estado"], name="id_cidade", start=city_start)
-    added_rows = numbered.join(broadcast_if_small(all_states), "estado").select(
+    numbered, _ = number_rows(unseen, ["ordem", "cidade", "estado"], name="id_cidade", start=city_start, rows=added)
+    added_rows = numbered.join(broadcast_if_small(all_states, rows=stored_rows + n_new_states), "estado").select(
         "cidade", "estado", "id_cidade", "id_estado",
         composite_key("id_cidade", "id_estado").alias("id_cidade_estado"),
         *([F.col(f"ordem.{batch_col}").cast("int").alias("lote")] if batch_col else []),

@@ -27,15 +27,20 @@ def _order(cols) -> list[Column]:
 
 def number_rows(df: DataFrame, order_cols, name: str = "n", start: int = 1,
                 single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-                rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, int]:
+                rows_per_range: int = ROWS_PER_RANGE, rows: int | None = None) -> tuple[DataFrame, int]:
     """Number the rows of ``df`` start, start+1, ... in the given total order.
 
     The order columns must identify rows uniquely for a deterministic result.
-    Returns the numbered DataFrame (materialised) and its row count.
+    ``rows`` gives the row count of an input that is already materialised, so
+    it is neither checkpointed nor counted again.  Returns the numbered
+    DataFrame and its row count.
     """
     order = _order(order_cols)
-    base = materialize(df)
-    total = base.count()
+    if rows is None:
+        base = materialize(df)
+        total = base.count()
+    else:
+        base, total = df, rows
     if total <= single_task_max_rows:
         w = Window.orderBy(*order)
         numbered = base.withColumn(name, F.row_number().over(w).cast("long") + (start - 1))
