@@ -48,6 +48,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "losses_vs_consumption_by_state_month": losses.losses_vs_consumption_by_state_month,
     "customers_by_place": places.customers_by_place,
     "repair_hours_by_state": incidents.repair_hours_by_state,
+    "repair_sla_by_state_month": incidents.repair_sla_by_state_month,
+    "consumption_outlier_readings": readings.consumption_outlier_readings,
     "incidents_by_type_month": incidents.incidents_by_type_month,
     "top_cities_by_incidents": incidents.top_cities_by_incidents,
     "repair_time_by_place": incidents.repair_time_by_place,

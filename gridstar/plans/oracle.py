@@ -19,6 +19,7 @@ ORACLE_SQL = {
     "loss_totals_by_state_year": losses.LOSS_TOTALS_BY_STATE_YEAR_SQL,
     "losses_vs_consumption_by_state_month": losses.LOSSES_VS_CONSUMPTION_BY_STATE_MONTH_SQL,
     "repair_hours_by_state": incidents.REPAIR_HOURS_BY_STATE_SQL,
+    "repair_sla_by_state_month": incidents.REPAIR_SLA_BY_STATE_MONTH_SQL,
     "incidents_by_type_month": incidents.INCIDENTS_BY_TYPE_MONTH_SQL,
     "top_cities_by_incidents": incidents.TOP_CITIES_BY_INCIDENTS_SQL,
     "repair_time_by_place": incidents.REPAIR_TIME_BY_PLACE_SQL,

@@ -260,6 +260,31 @@ def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_parquet(bad, f"{out}/medicoes_quarentena")
 
 
+# A reading is an outlier above this multiple of its customer's median.
+OUTLIER_RATIO = 10.0
+
+
+def consumption_outlier_readings(spark: SparkSession, source_dir: str, ratio: float = OUTLIER_RATIO) -> DataFrame:
+    """Current readings far above their customer's typical consumption, or too large to load.
+
+    The customer's median is an approximate percentile merged from partial
+    aggregates, so a hot customer costs one small state per task.  A reading
+    is flagged when the median is positive and the reading exceeds ``ratio``
+    times it by at least 1 kWh ('acima_da_mediana'), or when it does not fit
+    decimal(15,2) ('fora_do_tipo').
+    """
+    cur = usable_readings(tables.medicoes(spark, source_dir)).select("id_medicao", "id_cliente", "data", "consumo_kwh")
+    medians = cur.groupBy("id_cliente").agg(F.percentile_approx("consumo_kwh", 0.5, 10000).alias("mediana"))
+    joined = cur.join(medians, "id_cliente")
+    c, m = F.col("consumo_kwh"), F.col("mediana")
+    above = (m > 0) & (c > m * ratio) & (c - m >= 1)
+    too_big = c.try_cast("decimal(15,2)").isNull()
+    return joined.where(above | too_big).select(
+        "id_medicao", "id_cliente", "data", "consumo_kwh", "mediana",
+        F.when(m > 0, c / m).alias("razao"),
+        F.when(too_big, F.lit("fora_do_tipo")).otherwise(F.lit("acima_da_mediana")).alias("motivo"),
+    )
+
 # Reference SQL (DuckDB over the raw tables as views) stating what the reports return.
 _MONTHLY = (
     f"SELECT id_cliente, {S.year_month('data')} AS mes, count(*) AS leituras, sum(consumo_kwh) AS consumo "

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridstar.plans.landing import ingest_lines, malformed
 from gridstar.sources import landing
+from gridstar.sources.csv_folder import read_landed_lines, relative_paths
 
 # Made-up landed files for the test: UTF-8 with a byte-order mark and CRLF,
 # Latin-1 with semicolons, and an unrelated file with tabs.
@@ -78,3 +79,28 @@ def test_ingest_counts_and_tables(spark, lines, tmp_path):
     assert clientes.where(F.col("linha") == 3).first()["data__adesão"] is None
     assert spark.read.parquet(f"{tmp_path}/raw/extra").count() == 1
     assert spark.read.parquet(f"{tmp_path}/quarentena").count() == 2
+
+
+def test_real_folder_round_trip(spark, tmp_path):
+    root = tmp_path / "entrada"
+    for path, body in FILES.items():
+        f = root / path
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(b"\n".join(body))
+    got = relative_paths(read_landed_lines(spark, str(root)), str(root))
+    lines = {(r.arquivo, r.linha): bytes(r.conteudo) for r in got.collect()}
+    want = {(p, i + 1): bytes(c) for p, body in FILES.items() for i, c in enumerate(body) if not (i == len(body) - 1 and c == b"")}
+    # The line reader drops a leading UTF-8 byte-order mark; everything else is byte-exact.
+    want[("in/a/clientes.csv", 1)] = want[("in/a/clientes.csv", 1)][3:]
+    assert lines == want
+
+
+def test_line_numbers_exact_across_splits(spark, tmp_path):
+    body = [f"{i},{'x' * (i % 50)}".encode() for i in range(20000)]
+    (tmp_path / "big.csv").write_bytes(b"\n".join(body) + b"\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_landed_lines(spark, str(tmp_path)).select("linha", "conteudo").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.linha, bytes(r.conteudo)) for r in got) == [(i + 1, b) for i, b in enumerate(body)]

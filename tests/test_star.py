@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridstar.jobs import JOBS
 from gridstar.plans.conform import clean_readings
+from gridstar.plans.readings import usable_readings
 from gridstar.plans.star import append_by_name
 from gridstar.sources import tables
 
@@ -84,3 +85,16 @@ def test_partitioned_readings_round_trip(spark, sf001):
     parts = JOBS["write_readings_partitioned"](spark, sf001).toPandas()
     assert parts.linhas.sum() == tables.medicoes(spark, sf001).distinct().count()
     assert isinstance(parts, pd.DataFrame)
+
+
+def test_outlier_readings_follow_their_rule(spark, odd):
+    got = JOBS["consumption_outlier_readings"](spark, odd).toPandas()
+    assert len(got) > 0
+    above = got[got.motivo == "acima_da_mediana"]
+    assert ((above.mediana > 0) & (above.consumo_kwh > 10 * above.mediana)).all()
+    raw = usable_readings(tables.medicoes(spark, odd)).toPandas()
+    for r in above.head(20).itertuples():
+        vals = sorted(raw[raw.id_cliente == r.id_cliente].consumo_kwh)
+        n = len(vals)
+        rank = sum(v <= r.mediana for v in vals)
+        assert abs(rank - n / 2) <= 0.01 * n + 1
