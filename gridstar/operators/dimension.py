@@ -67,7 +67,8 @@ def extend_location_dim(stored: DataFrame, arrivals: DataFrame, batch_col: str |
     and stored rows 0 in a ``lote`` column.
 
     The unseen places are materialised once; numbering, state keys and the
-    size checks of the final joins all read that one result.
+    size checks of the final joins all read that one result, the new states
+    being bounded in number by the new places.
     """
     stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("id_cidade").alias("c"), F.max("id_estado").alias("e")).first()
     stored_rows = stats["n"]
@@ -81,9 +82,9 @@ def extend_location_dim(stored: DataFrame, arrivals: DataFrame, batch_col: str |
 
     known_states = stored_keys.groupBy("estado").agg(F.min("id_estado").alias("id_estado"))
     state_first = unseen.groupBy("estado").agg(F.min(F.struct("ordem", "cidade")).alias("_first"))
-    new_states = materialize(state_first.join(broadcast_if_small(known_states, rows=stored_rows), "estado", "left_anti"))
-    n_new_states = new_states.count()
-    new_states, _ = number_rows(new_states, ["_first", "estado"], name="id_estado", start=state_start, rows=n_new_states)
+    new_states = state_first.join(broadcast_if_small(known_states, rows=stored_rows), "estado", "left_anti")
+    new_states, n_new_states = number_rows(new_states, ["_first", "estado"], name="id_estado", start=state_start,
+                                           rows=added)
     all_states = known_states.unionByName(new_states.select("estado", "id_estado"))
 
     numbered, _ = number_rows(unseen, ["ordem", "cidade", "estado"], name="id_cidade", start=city_start, rows=added)
@@ -113,14 +114,15 @@ def new_places(places: DataFrame, stored: DataFrame) -> DataFrame:
     ).drop("_known_state")
 
 
-def attach_location_keys(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def attach_location_keys(facts: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Left-join the three location keys onto normalised facts by place.
 
     A null state or an unknown place gets null keys; row count is kept since
-    the dimension holds each place once.
+    the dimension holds each place once.  ``dim_rows`` passes a known
+    dimension size to the broadcast check.
     """
     keys = dim.select(*DIM_COLUMNS)
-    return facts.join(broadcast_if_small(keys), list(PLACE), "left")
+    return facts.join(broadcast_if_small(keys, rows=dim_rows), list(PLACE), "left")
 
 
 def attach_state_key(facts: DataFrame, dim: DataFrame) -> DataFrame:

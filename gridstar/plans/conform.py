@@ -100,8 +100,8 @@ def key_customers(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
     return attach_location_keys(cleaned, dim).select(*CUSTOMER_COLUMNS)
 
 
-def key_incidents(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
-    return attach_location_keys(cleaned, dim).select(*INCIDENT_COLUMNS)
+def key_incidents(cleaned: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
+    return attach_location_keys(cleaned, dim, dim_rows).select(*INCIDENT_COLUMNS)
 
 
 def key_losses(cleaned: DataFrame, dim: DataFrame) -> DataFrame:

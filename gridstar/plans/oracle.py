@@ -41,6 +41,7 @@ ORACLE_SQL = {
     "conflicting_customer_records": customers.CONFLICTING_CUSTOMER_RECORDS_SQL,
     "parse_date_texts": quality.PARSE_DATE_TEXTS_SQL,
     "check_primary_keys": quality.CHECK_PRIMARY_KEYS_SQL,
+    "profile_columns": quality.PROFILE_COLUMNS_SQL,
     "state_code_anomalies": quality.STATE_CODE_ANOMALIES_SQL,
     "city_spelling_variants": quality.CITY_SPELLING_VARIANTS_SQL,
     "conform_losses": conform.CONFORM_LOSSES_SQL,

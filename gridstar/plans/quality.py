@@ -80,8 +80,10 @@ PROFILED = ("clientes", "medicoes_energia", "ocorrencias_tecnicas", "perdas_ener
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and blank texts of every raw column.
 
-    One aggregate pass per table; the per-column results are unpivoted with
-    ``stack`` rather than read column by column.
+    Counts of rows, nulls and blanks come from one pass per table.  Distinct
+    values are counted per column on a one-column projection, so each column
+    shuffles only its own distinct values; several distinct counts in one
+    aggregate would copy every row once per column.
     """
     parts = []
     for t in PROFILED:
@@ -90,15 +92,20 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
         for f in df.schema.fields:
             c = F.col(f.name)
             aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n_{f.name}"))
-            aggs.append(F.countDistinct(c).alias(f"d_{f.name}"))
             blank = F.count(F.when(is_blank(c), 1)) if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long")
             aggs.append(blank.alias(f"v_{f.name}"))
-        stats = df.agg(*aggs)
         n = len(df.schema.fields)
-        pieces = ", ".join(f"'{f.name}', `n_{f.name}`, `d_{f.name}`, `v_{f.name}`" for f in df.schema.fields)
-        parts.append(stats.selectExpr(
-            f"'{t}' AS tabela", f"stack({n}, {pieces}) AS (coluna, nulos, distintos, vazios)", "_rows AS linhas"
-        ).select("tabela", "coluna", "linhas", "nulos", "distintos", "vazios"))
+        pieces = ", ".join(f"'{f.name}', `n_{f.name}`, `v_{f.name}`" for f in df.schema.fields)
+        stats = df.agg(*aggs).selectExpr(f"stack({n}, {pieces}) AS (coluna, nulos, vazios)", "_rows AS linhas")
+        distinct = reduce(DataFrame.union, [
+            df.select(f.name).where(F.col(f.name).isNotNull()).distinct().groupBy(F.lit(f.name).alias("coluna")).agg(
+                F.count(F.lit(1)).alias("distintos"))
+            for f in df.schema.fields
+        ])
+        parts.append(stats.join(distinct, "coluna", "left").select(
+            F.lit(t).alias("tabela"), "coluna", "linhas", "nulos",
+            F.coalesce("distintos", F.lit(0)).alias("distintos"), "vazios",
+        ))
     return reduce(DataFrame.union, parts)
 
 
@@ -184,3 +191,11 @@ CITY_SPELLING_VARIANTS_SQL = (
     f"WINDOW p AS (PARTITION BY cidade, estado) "
     f"QUALIFY row_number() OVER (PARTITION BY cidade, estado ORDER BY n DESC, bruta NULLS FIRST) = 1"
 )
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, '{f.name}' AS coluna, count(*) AS linhas, count(*) - count({f.name}) AS nulos, "
+    f"count(DISTINCT {f.name}) AS distintos, "
+    + (f"count(*) FILTER (WHERE {S.trim(f.name)} = '')" if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT)")
+    + f" AS vazios FROM {t}"
+    for t in PROFILED for f in tables.SCHEMAS[t].fields
+)

@@ -17,6 +17,7 @@ from gridstar.functions.dates import months_between_labels, parse_date_text, yea
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates, latest_per_key
 from gridstar.operators.ranking import top_k_per_group
+from gridstar.operators.sizing import broadcast_if_small
 from gridstar.plans.conform import READING_COLUMNS, clean_readings
 from gridstar.session import job_dir, materialize
 from gridstar.sources import tables
@@ -235,7 +236,7 @@ def bad_reading_reasons(rows: DataFrame, customers: DataFrame) -> DataFrame:
     orphan = ids.join(customers.select("id_cliente").distinct(), "id_cliente", "left_anti").withColumn("_orfao", F.lit(True))
     repeated = (rows.groupBy("id_medicao").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
                 .select("id_medicao", F.lit(True).alias("_repetido")))
-    tagged = rows.join(orphan, "id_cliente", "left").join(repeated, "id_medicao", "left")
+    tagged = rows.join(broadcast_if_small(orphan), "id_cliente", "left").join(repeated, "id_medicao", "left")
     consumo_bad = (F.col("consumo_kwh").isNull() | (F.col("consumo_kwh") < 0)
                    | F.col("consumo_kwh").try_cast("decimal(15,2)").isNull())
     reasons = F.array(
@@ -275,7 +276,7 @@ def consumption_outlier_readings(spark: SparkSession, source_dir: str, ratio: fl
     """
     cur = usable_readings(tables.medicoes(spark, source_dir)).select("id_medicao", "id_cliente", "data", "consumo_kwh")
     medians = cur.groupBy("id_cliente").agg(F.percentile_approx("consumo_kwh", 0.5, 10000).alias("mediana"))
-    joined = cur.join(medians, "id_cliente")
+    joined = cur.join(broadcast_if_small(medians), "id_cliente")
     c, m = F.col("consumo_kwh"), F.col("mediana")
     above = (m > 0) & (c > m * ratio) & (c - m >= 1)
     too_big = c.try_cast("decimal(15,2)").isNull()
