@@ -63,3 +63,41 @@ def read_cleaned_csv(df_schema: T.StructType, spark, path: str) -> DataFrame:
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+# Field texts a raw CSV export may use for a missing value.
+CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "nan", "NaN")
+
+
+def read_csv_table(spark, path: str, sep: str = ",", encoding: str = "UTF-8", schema: T.StructType | None = None,
+                   null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
+    """Read CSV files with a header; the null tokens become null, then columns are cast to ``schema``.
+
+    Fields are read as text first, since the reader accepts one null token only.
+    """
+    raw = (spark.read.options(header="true", sep=sep, encoding=encoding, quote='"', escape='"', multiLine="true",
+                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+           .csv(path))
+    cleaned = raw.select(*[F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    if schema is None:
+        return cleaned
+    return cleaned.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def typed_bulk_load(spark, path: str, table: str, date_format: str = "dd/MM/yyyy") -> int:
+    """Append an exported CSV to a typed catalog table by position, refusing the whole file on a bad row.
+
+    The file is parsed against the table's own schema in FAILFAST mode, so
+    one unreadable value fails the load before anything is written.
+    """
+    target = spark.table(table)
+    df = (spark.read.schema(target.schema)
+          .options(header="true", sep=",", encoding="UTF-8", quote='"', escape='"', multiLine="true",
+                   mode="FAILFAST", dateFormat=date_format, ignoreLeadingWhiteSpace="false",
+                   ignoreTrailingWhiteSpace="false")
+          .csv(path))
+    df = df.cache()
+    rows = df.count()
+    df.write.insertInto(table)
+    df.unpersist()
+    return rows

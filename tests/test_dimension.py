@@ -79,3 +79,27 @@ def test_dimension_does_not_depend_on_partitioning(spark):
     a = as_dict(build_location_dim(places))
     b = as_dict(build_location_dim(places.repartition(7).unionByName(places)))
     assert a == b and set(DIM_COLUMNS) <= set(build_location_dim(places).columns)
+
+
+def test_one_pass_batches_equal_sequential_batches(spark):
+    """Keys from one ordered merge equal extending batch after batch."""
+    empty = spark.createDataFrame([], "cidade string, estado string, id_cidade long, id_estado long, id_cidade_estado long")
+    months = [
+        [(30, "Recife", "PE", dt.datetime(2024, 1, 3)), (31, "Açu", "RN", dt.datetime(2024, 1, 2))],
+        [(32, "Olinda", "PE", dt.datetime(2024, 2, 9)), (33, "Açu", "BA", dt.datetime(2024, 2, 1))],
+        [(34, "Natal", "RN", dt.datetime(2024, 3, 1)), (35, "Recife", "PE", dt.datetime(2024, 3, 2))],
+    ]
+    step, _ = extend_location_dim(empty, customer_arrivals(customers(spark)))
+    for i, rows in enumerate(months):
+        step, _ = extend_location_dim(step, incident_arrivals(incidents(spark, rows), 2 + i))
+    parts = [customer_arrivals(customers(spark))] + [
+        incident_arrivals(incidents(spark, rows), 2 + i) for i, rows in enumerate(months)]
+    arrivals = parts[0]
+    for p in parts[1:]:
+        arrivals = arrivals.unionByName(p)
+    arrivals = arrivals.groupBy("cidade", "estado").agg(F.min("ordem").alias("ordem"))
+    together, _ = extend_location_dim(empty, arrivals, batch_col="lote")
+    assert as_dict(together) == as_dict(step)
+    lotes = {(r.cidade, r.estado): r.lote for r in together.collect()}
+    assert lotes[("ACU", "BA")] == 1 and lotes[("RECIFE", "PE")] == 2
+    assert lotes[("OLINDA", "PE")] == 3 and lotes[("NATAL", "RN")] == 4

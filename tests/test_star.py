@@ -1,5 +1,7 @@
 """The whole load on small tables: conform laws, shared keys, audit, load and export."""
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from gridstar.plans.conform import clean_readings
 from gridstar.plans.readings import usable_readings
 from gridstar.plans.star import append_by_name
 from gridstar.sources import tables
+from gridstar.sources.sinks import read_cleaned_csv, write_cleaned_csv
 
 
 def test_conform_laws(spark, odd):
@@ -98,3 +101,18 @@ def test_outlier_readings_follow_their_rule(spark, odd):
         n = len(vals)
         rank = sum(v <= r.mediana for v in vals)
         assert abs(rank - n / 2) <= 0.01 * n + 1
+
+
+def test_csv_export_round_trip(spark, tmp_path):
+    # Made-up rows for the test: empty text, null, quotes, commas, padding and a newline.
+    df = spark.createDataFrame(
+        [(1, "", dt.date(2024, 3, 5), 1.5), (2, None, None, None), (3, ' a "b", c ', dt.date(2020, 1, 1), -2.0),
+         (4, "linha\ndupla", dt.date(2023, 12, 31), 0.0)],
+        "id long, texto string, data date, valor double",
+    )
+    path = str(tmp_path / "x_tratado")
+    write_cleaned_csv(df, path)
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted((tmp_path / "x_tratado").glob("part-*")))
+    assert "05/03/2024" in text and '""' in text
+    back = read_cleaned_csv(df.schema, spark, path)
+    assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
