@@ -41,9 +41,9 @@ CUSTOMER_BATCH = 1
 INCIDENT_BATCH = 2
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Exact repeats removed, then names, places and join dates cleaned."""
-    return drop_exact_duplicates(raw).withColumns({
+def customer_columns(rows: DataFrame) -> DataFrame:
+    """Names, places and join dates of customer rows cleaned."""
+    return rows.withColumns({
         "nome_cliente": clean_person_name("nome_cliente"),
         "cidade": normalize_city("cidade"),
         "estado": normalize_state("estado"),
@@ -51,27 +51,40 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     })
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    """Exact repeats removed before cleaning, then places and dates cleaned."""
-    return drop_exact_duplicates(raw).withColumns({
+def incident_columns(rows: DataFrame) -> DataFrame:
+    """Places and dates of incident rows cleaned; other columns pass through."""
+    return rows.withColumns({
         "cidade": normalize_city("cidade"),
         "estado": normalize_state("estado"),
         "data_ocorrencia": parse_date_text("data_ocorrencia"),
     })
 
 
+def loss_columns(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"estado": normalize_state("estado"), "data_perda": parse_date_text("data_perda")})
+
+
+def reading_columns(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("data_medicao", parse_date_text("data_medicao"))
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Exact repeats removed, then names, places and join dates cleaned."""
+    return customer_columns(drop_exact_duplicates(raw))
+
+
+def clean_incidents(raw: DataFrame) -> DataFrame:
+    """Exact repeats removed before cleaning, then places and dates cleaned."""
+    return incident_columns(drop_exact_duplicates(raw))
+
+
 def clean_losses(raw: DataFrame) -> DataFrame:
-    return drop_exact_duplicates(raw).withColumns({
-        "estado": normalize_state("estado"),
-        "data_perda": parse_date_text("data_perda"),
-    })
+    return loss_columns(drop_exact_duplicates(raw))
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """The common path only: exact repeats removed, reading date parsed."""
-    return drop_exact_duplicates(raw).withColumn("data_medicao", parse_date_text("data_medicao")).select(
-        *READING_COLUMNS
-    )
+    return reading_columns(drop_exact_duplicates(raw)).select(*READING_COLUMNS)
 
 
 def customer_arrivals(raw: DataFrame, batch: int = CUSTOMER_BATCH) -> DataFrame:

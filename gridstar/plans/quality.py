@@ -14,7 +14,7 @@ from gridstar.functions.text import is_blank, trim_unicode
 from gridstar.operators.checks import check_column_types_of, duplicate_keys, orphan_references
 from gridstar.operators.dedup import drop_exact_duplicates
 from gridstar.operators.dimension import attach_location_keys, attach_state_key, normalize_places
-from gridstar.plans.conform import clean_customers, clean_incidents, clean_losses, clean_readings
+from gridstar.plans.conform import customer_columns, incident_columns, loss_columns, reading_columns
 from gridstar.sources import tables
 
 DATE_COLUMNS = {
@@ -52,18 +52,15 @@ def check_reading_customer_fk(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def cleaned_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Raw tables after the conform jobs' cleaning, raw date texts kept beside."""
-    raw = {t: tables.read_table(spark, source_dir, t) for t in tables.DATASETS}
+    """Raw tables after the conform jobs' cleaning, the raw date text kept beside."""
     cleaners = {
-        "clientes": clean_customers, "ocorrencias_tecnicas": clean_incidents,
-        "perdas_energia": clean_losses, "medicoes_energia": clean_readings,
+        "clientes": customer_columns, "ocorrencias_tecnicas": incident_columns,
+        "perdas_energia": loss_columns, "medicoes_energia": reading_columns,
     }
     out = {}
-    for t, df in raw.items():
-        c = DATE_COLUMNS[t]
-        distinct = drop_exact_duplicates(df).withColumn("_data_bruta", F.col(c))
-        cleaned = cleaners[t](distinct) if t != "medicoes_energia" else distinct.withColumn(c, parse_date_text(c))
-        out[t] = cleaned
+    for t in tables.DATASETS:
+        distinct = drop_exact_duplicates(tables.read_table(spark, source_dir, t))
+        out[t] = cleaners[t](distinct.withColumn("_data_bruta", F.col(DATE_COLUMNS[t])))
     return out
 
 

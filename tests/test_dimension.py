@@ -10,6 +10,7 @@ from gridstar.plans.conform import customer_arrivals, incident_arrivals
 
 
 def customers(spark):
+    # Made-up customer rows for the test.
     rows = [(1, "São Paulo", "sp"), (2, "Açu", "ba"), (3, "SAO PAULO", "mg"), (4, None, None), (5, "X", " ")]
     return spark.createDataFrame(rows, "id_cliente long, cidade string, estado string")
 
@@ -18,6 +19,7 @@ def incidents(spark, rows):
     return spark.createDataFrame(rows, "id_ocorrencia long, cidade string, estado string, recebido_em timestamp")
 
 
+# Made-up incident rows for the test, in arrival batches.
 T0 = dt.datetime(2024, 1, 1)
 BATCH1 = [(10, "Zé Doca", "BA", T0), (11, "Açu", "SP", T0 + dt.timedelta(hours=1)), (12, "são paulo", "SP", T0)]
 BATCH2 = [(20, "Niterói", "RJ", T0 + dt.timedelta(days=40))]

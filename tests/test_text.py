@@ -12,6 +12,7 @@ from gridstar.functions.keys import legacy_composite_text, zero_pad_key
 from gridstar.functions.text import clean_person_name, normalize_city, normalize_kind, normalize_state
 from gridstar.sources.landing import normalize_header
 
+# Made-up names for the test.
 NAME_CASES = [
     ("Sr. João da Silva", "Joao Da Silva"),
     ("Profª Inês", "Ines"),
