@@ -104,3 +104,21 @@ def test_line_numbers_exact_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.linha, bytes(r.conteudo)) for r in got) == [(i + 1, b) for i, b in enumerate(body)]
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('a,"b,c', ["a", '"b,c']),
+    ('"x""y",,z,', ['x"y', "", "z", ""]),
+    ('"ab"cd,e', ['"ab"cd', "e"]),
+    (" a , b ", [" a ", " b "]),
+    ('""', [""]),
+])
+def test_split_left_to_right(spark, line, fields):
+    df = spark.createDataFrame([(line, ",")], "t string, d string")
+    assert df.select(landing.split_fields(F.col("t"), F.col("d"))).first()[0] == fields
+
+
+def test_split_with_pipe_and_tab(spark):
+    df = spark.createDataFrame([('a|"b|c"|d', "|"), ("1\t\t3", "\t")], "t string, d string")
+    got = [r[0] for r in df.select(landing.split_fields(F.col("t"), F.col("d"))).collect()]
+    assert got == [["a", "b|c", "d"], ["1", "", "3"]]
