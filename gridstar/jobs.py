@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_csv_fields": landing.parse_csv_fields,
     "csv_malformed_lines": landing.csv_malformed_lines,
     "ingest_csv_folder": landing.ingest_csv_folder,
+    "conform_landed_files": landing.conform_landed_files,
     "csv_file_profile": landing.csv_file_profile,
     "monthly_losses_by_state": losses.monthly_losses_by_state,
     "loss_totals_by_state_year": losses.loss_totals_by_state_year,

@@ -7,11 +7,14 @@ the session's output root and return what they wrote.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridstar.functions import sql_text as S
-from gridstar.functions.dates import parse_date_text
+from gridstar.functions.dates import format_dmy, parse_date_text
 from gridstar.functions.text import clean_person_name, normalize_city, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates
 from gridstar.operators.dimension import (
@@ -68,6 +71,47 @@ def reading_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumn("data_medicao", parse_date_text("data_medicao"))
 
 
+# A column holds dates when its name contains one of these words, in any case.
+DATE_NAME_WORDS = ("data", "date")
+DATE_CAPABLE_TYPES = (T.StringType, T.DateType, T.TimestampType)
+
+
+def date_columns(df: DataFrame, names: tuple[str, ...] | None = None) -> list[str]:
+    """Columns to read as dates: the given ``names``, else text, date and timestamp
+    columns whose name contains one of ``DATE_NAME_WORDS``."""
+    if names is not None:
+        return [c for c in df.columns if c in names]
+    pattern = re.compile("|".join(DATE_NAME_WORDS), re.IGNORECASE)
+    return [f.name for f in df.schema.fields
+            if pattern.search(f.name) and isinstance(f.dataType, DATE_CAPABLE_TYPES)]
+
+
+def conform_table(raw: DataFrame, role: str | None = None, keep: tuple[str, ...] = (),
+                  dates: tuple[str, ...] | None = None) -> DataFrame:
+    """The cleaning every dataset shares, whatever its columns.
+
+    Exact repeats are dropped first, over every column but ``keep`` (columns
+    such as a line number that tell repeats apart).  Each place or name rule
+    runs only when its column is present: ``cidade`` and ``estado`` are
+    normalised for every dataset, ``nome_cliente`` is cleaned for customer
+    rows.  Date columns (see ``date_columns``) are parsed leniently and
+    rendered as dd/MM/yyyy text; an unreadable date becomes null.  A kept
+    column carries the smallest value among a row's repeats.
+    """
+    data = [c for c in raw.columns if c not in keep]
+    rows = raw.groupBy(*data).agg(*[F.min(c).alias(c) for c in keep]) if keep else drop_exact_duplicates(raw)
+    rules = {}
+    if "cidade" in data:
+        rules["cidade"] = normalize_city("cidade")
+    if "estado" in data:
+        rules["estado"] = normalize_state("estado")
+    if role == "clientes" and "nome_cliente" in data:
+        rules["nome_cliente"] = clean_person_name("nome_cliente")
+    for c in date_columns(rows.select(*data), dates):
+        rules[c] = format_dmy(parse_date_text(c))
+    return rows.withColumns(rules).select(*raw.columns)
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Exact repeats removed, then names, places and join dates cleaned."""
     return customer_columns(drop_exact_duplicates(raw))
