@@ -125,10 +125,11 @@ def attach_location_keys(facts: DataFrame, dim: DataFrame, dim_rows: int | None
     return facts.join(broadcast_if_small(keys, rows=dim_rows), list(PLACE), "left")
 
 
-def attach_state_key(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def attach_state_key(facts: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """Left-join ``id_estado`` by state from the dimension cut to one key per state.
 
-    Cutting the dimension to its states first keeps the fact row count.
+    Cutting the dimension to its states first keeps the fact row count.  A
+    known dimension size bounds the number of states for the broadcast check.
     """
     states = dim.where(F.col("estado").isNotNull()).groupBy("estado").agg(F.min("id_estado").alias("id_estado"))
-    return facts.join(broadcast_if_small(states), "estado", "left")
+    return facts.join(broadcast_if_small(states, rows=dim_rows), "estado", "left")

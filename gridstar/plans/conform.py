@@ -153,16 +153,16 @@ def incident_arrivals(raw: DataFrame, batch: F.Column | int = INCIDENT_BATCH) ->
     return first_appearance(rows, order)
 
 
-def key_customers(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
-    return attach_location_keys(cleaned, dim).select(*CUSTOMER_COLUMNS)
+def key_customers(cleaned: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
+    return attach_location_keys(cleaned, dim, dim_rows).select(*CUSTOMER_COLUMNS)
 
 
 def key_incidents(cleaned: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
     return attach_location_keys(cleaned, dim, dim_rows).select(*INCIDENT_COLUMNS)
 
 
-def key_losses(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
-    return attach_state_key(cleaned, dim).select(*LOSS_COLUMNS)
+def key_losses(cleaned: DataFrame, dim: DataFrame, dim_rows: int | None = None) -> DataFrame:
+    return attach_state_key(cleaned, dim, dim_rows).select(*LOSS_COLUMNS)
 
 
 def extended_dimension(stored: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
