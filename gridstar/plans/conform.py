@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,10 +167,20 @@ def key_losses(cleaned: DataFrame, dim: DataFrame, dim_rows: int | None = None)
 
 def extended_dimension(stored: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
     """Extend ``stored`` and write a new snapshot; skip the write when nothing is new."""
+    return extended_dimension_sized(stored, arrivals, root)[0]
+
+
+def extended_dimension_sized(stored: DataFrame, arrivals: DataFrame, root: str) -> tuple[DataFrame, int | None]:
+    """As ``extended_dimension``, with the snapshot's row count observed on its write.
+
+    The count is None when nothing was new and no snapshot was written.
+    """
     merged, added = extend_location_dim(stored, arrivals)
     if added == 0:
-        return stored.select(*DIM_COLUMNS)
-    return write_snapshot(merged, root)
+        return stored.select(*DIM_COLUMNS), None
+    rows = Observation("dim_localidade_linhas")
+    dim = write_snapshot(merged.observe(rows, F.count(F.lit(1)).alias("n")), root)
+    return dim, rows.get["n"]
 
 
 def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,8 +198,10 @@ def conform_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean incidents, extend the stored dimension with unseen places and key them."""
     out = job_dir(spark, "conform_incidents")
     raw = tables.ocorrencias(spark, source_dir)
-    dim = extended_dimension(tables.dim_localidade(spark, source_dir), incident_arrivals(raw), f"{out}/dim_localidade")
-    return write_parquet(key_incidents(clean_incidents(raw), dim), f"{out}/ocorrencias_tecnicas")
+    dim, dim_rows = extended_dimension_sized(
+        tables.dim_localidade(spark, source_dir), incident_arrivals(raw), f"{out}/dim_localidade"
+    )
+    return write_parquet(key_incidents(clean_incidents(raw), dim, dim_rows), f"{out}/ocorrencias_tecnicas")
 
 
 def conform_losses(spark: SparkSession, source_dir: str) -> DataFrame:
