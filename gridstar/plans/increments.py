@@ -89,8 +89,11 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = MERGE_BUCKETS) ->
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.schema(incoming.schema).parquet(target).where(F.col("_bucket").isin(touched))
         incoming = current.unionByName(incoming)
+    # Materialised because the write overwrites buckets that ``current`` reads.
+    # Rows stay spread by id as the version aggregate left them, so every task
+    # writes its share of each bucket folder; no bucket is written by one task.
     merged = materialize(latest_per_key(incoming, "id_medicao", list(VERSION_ORDER)))
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(target))
 
 
