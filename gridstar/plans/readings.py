@@ -215,10 +215,13 @@ def write_readings_partitioned(spark: SparkSession, source_dir: str) -> DataFram
     """Write conformed readings partitioned by reading month; report rows per partition.
 
     Dynamic partition overwrite replaces only the months present in the input.
+    Rows are range-partitioned on (month, id): a month's rows sit in few
+    tasks, so each month gets few files, and a heavy month spans several
+    tasks instead of one.
     """
     out = job_dir(spark, "write_readings_partitioned")
     rows = clean_readings(tables.medicoes(spark, source_dir)).withColumn("ano_mes", year_month("data_medicao"))
-    (rows.repartition("ano_mes").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartitionByRange("ano_mes", "id_medicao").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ano_mes").parquet(f"{out}/medicoes_energia"))
     written = spark.read.parquet(f"{out}/medicoes_energia")
     return written.groupBy(F.col("ano_mes").cast("string").alias("ano_mes")).agg(F.count(F.lit(1)).alias("linhas"))
