@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridstar.operators.dimension import DIM_COLUMNS, build_location_dim, extend_location_dim, place_rows
 from gridstar.operators.numbering import number_rows
-from gridstar.plans.conform import customer_arrivals, incident_arrivals
+from gridstar.plans.conform import customer_arrivals, extended_dimension_sized, incident_arrivals
 
 
 def customers(spark):
@@ -105,3 +105,13 @@ def test_one_pass_batches_equal_sequential_batches(spark):
     lotes = {(r.cidade, r.estado): r.lote for r in together.collect()}
     assert lotes[("ACU", "BA")] == 1 and lotes[("RECIFE", "PE")] == 2
     assert lotes[("OLINDA", "PE")] == 3 and lotes[("NATAL", "RN")] == 4
+
+
+def test_sized_extension_counts_what_it_stored(spark, tmp_path):
+    base = build_location_dim(place_rows(customers(spark)))
+    root = f"{tmp_path}/dim"
+    dim, rows = extended_dimension_sized(base, incident_arrivals(incidents(spark, BATCH1)), root)
+    assert rows == dim.count() == 5
+    assert as_dict(dim) == as_dict(extend_location_dim(base, incident_arrivals(incidents(spark, BATCH1)))[0])
+    same, none = extended_dimension_sized(dim, incident_arrivals(incidents(spark, BATCH1)), root)
+    assert none is None and same.count() == 5
