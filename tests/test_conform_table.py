@@ -107,5 +107,11 @@ def test_landed_files_cleaned_keyed_and_exported(spark, tmp_path):
         want_losses.add((i, state(s), dmy(d) or "", states.get(state(s), "")))
     assert losses == want_losses
 
+    first_part = sorted(glob.glob(f"{tmp_path}/clientes_tratado/part-*.csv"))[0]
+    with open(first_part, encoding="utf-8") as fh:
+        header = fh.readline().strip().split(",")
+    assert header == ["arquivo", "id_cliente", "nome_cliente", "cidade", "estado", "data_adesao",
+                      "id_cidade", "id_estado", "id_cidade_estado"]
+
     extra = sorted((r["a"], r["date"]) for r in read_export(f"{tmp_path}/extra_tratado"))
     assert extra == [("x", "01/02/2020"), ("y", "")]
