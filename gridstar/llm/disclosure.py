@@ -151,12 +151,15 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document of ``folder``: counts by kind, a digest of the pattern spans, all spans."""
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("entities", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for kind in KINDS),
+        *(_count("entities", kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(_written(F.col("entities")), 256).alias("base_sha256"),
         _written(F.array_sort(F.concat("entities", "terms"))).alias("spans"))

@@ -28,6 +28,11 @@ BLANK = "▁"
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _BYTE_COST = 4  # a character outside the vocabulary costs this much per byte
 
+# Ways to cut a text, finest first: between letters and signs, before blanks, not at all.
+_SIGNS = r"\x00-\x09\x0B-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF×÷\u2000-\u2580\u2582-\u2BFF"
+_CUTS = (re.compile(rf"{BLANK}*(?:[{_SIGNS}]+|[^{_SIGNS}{BLANK}\n]+)|{BLANK}+|\n"),
+         re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"), re.compile(r"(?s).+"))
+
 _SLICE_ROWS = 500
 _loaded: dict[bytes, PieceTransducer] = {}
 
@@ -55,12 +60,11 @@ class PieceTransducer:
                 self._bytes[value] = i
                 self._spelling[i] = bytes([value])
         self._rules = MergeRules(lambda a, b: scores.get(a + b))
-        self._longest = max(map(len, self._ids))
+        self._beginnings = {piece[:n] for piece in self._ids for n in range(1, len(piece) + 1)}
         self._whole = Memory(lambda piece: self._rules.merge(piece) == [piece])
         self._parts = Memory(lambda part: array("i", self.shortest_path(part)).tobytes())
         # Where no piece reaches across, the text can be cut and its parts be encoded alone.
-        apart = not any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self._ids)
-        self._cut = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n" if apart else r"(?s).+")
+        self._cut = next(c for c in _CUTS if all(c.findall(piece) == [piece] for piece in self._ids))
 
     @classmethod
     def of(cls, definition: bytes) -> PieceTransducer:
@@ -71,9 +75,12 @@ class PieceTransducer:
 
     def _arcs(self, text: str, start: int) -> Iterator[tuple[int, str | None, int]]:
         """Arcs that read the text from ``start``: their end, their piece (None for bytes) and cost."""
-        for end in range(start + 1, min(len(text), start + self._longest) + 1):
-            if text[start:end] in self._ids:
-                yield end, text[start:end], 1
+        for end in range(start + 1, len(text) + 1):
+            piece = text[start:end]
+            if piece not in self._beginnings:
+                break
+            if piece in self._ids:
+                yield end, piece, 1
         if text[start] not in self._ids:
             yield start + 1, None, _BYTE_COST * len(text[start].encode("utf-8", "replace"))
 
