@@ -204,7 +204,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def train(features: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int = 80) -> SecretField:
+def train(features: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int = 120) -> SecretField:
     """Maximise the weighted log-likelihood of the windows' tags by gradient steps of adaptive size."""
     n, length, _ = features.shape
     field = SecretField(np.zeros((sum(_SIZES), 3)), np.zeros((3, 3)))
@@ -213,7 +213,8 @@ def train(features: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int
     truth = np.eye(3)[tags]
     seen = np.einsum("n,nta,ntb->ab", share[:, 0], truth[:, :-1], truth[:, 1:])
     moments = [np.zeros_like(field.emission), np.zeros_like(field.transition)]
-    for _ in range(steps):
+    for step in range(steps):
+        rate = 0.2 * (1 - step / steps)
         scores = field.scores(features)
         ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0]
@@ -231,8 +232,9 @@ def train(features: np.ndarray, tags: np.ndarray, weight: np.ndarray, steps: int
                 gradients[0][:, tag] += np.bincount(column, error[:, tag], len(field.emission))
         for values, gradient, moment in zip((field.emission, field.transition), gradients, moments):
             gradient -= 1e-4 * values
-            moment += gradient**2
-            values += 0.5 * gradient / np.sqrt(moment + 1e-12)
+            moment *= 0.9
+            moment += 0.1 * gradient**2
+            values += rate * gradient / np.sqrt(moment + 1e-10)
     return field
 
 
