@@ -45,10 +45,10 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 def top_k(rows: DataFrame, is_query, k: int = K) -> DataFrame:
     """The ``k`` best other vectors for each row of ``(vec_id, embedding)`` that ``is_query`` selects."""
     width = dimensions(rows)
+    if not width:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     cells = int(min(MAX_CELLS, max(8, rows.count() ** 0.5 / 4)))
     pivots = choose_pivots(rows, cells, width)
-    if not len(pivots):
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     def assign(batch: pa.RecordBatch, vectors: np.ndarray) -> list[pa.Array]:
         cell, away = nearest_pivot(vectors, pivots)

@@ -76,6 +76,8 @@ def trigram_buckets(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def codebook(languages: int) -> np.ndarray:
     """Codewords of +1 and -1: all splits of few languages, else the best-spread of seeded random ones."""
+    if not languages:
+        return np.zeros((0, 1), dtype=np.float32)
     if languages <= 5:
         splits = range(1, max(2, 1 << (languages - 1)))
         return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(languages)], dtype=np.float32)

@@ -221,7 +221,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     names = linkable.groupBy("name_1", "name_2").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
     moved = (names.join(groups, "node", "left").where("component < node or node < last")
              .select("name_1", "name_2", F.coalesce("component", "node").alias("component")))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    component = F.when(linked, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (rows.drop("bands").join(broadcast_if_small(moved), ["name_1", "name_2"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))

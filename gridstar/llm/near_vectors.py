@@ -67,10 +67,9 @@ def _in_windows(batches: Iterator[pa.RecordBatch], width: int, k: int, group_col
         vectors = matrix(batch.column(group_columns + 1), width).astype(np.float32)
         change = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
         cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(ids)]])
-        parts = [_best(ids[a:a + _WINDOW], vectors[a:a + _WINDOW], k)
-                 for begin, end in zip(cuts[:-1], cuts[1:])
-                 for a in range(begin, max(end - _WINDOW // 2, begin + 1), _WINDOW // 2)
-                 if min(a + _WINDOW, end) - a > 1]
+        windows = [(a, min(a + _WINDOW, end)) for begin, end in zip(cuts[:-1], cuts[1:])
+                   for a in range(begin, max(end - _WINDOW // 2, begin + 1), _WINDOW // 2)]
+        parts = [_best(ids[a:b], vectors[a:b], k) for a, b in windows if b - a > 1]
         if parts:
             yield _listed(parts, k)
 
