@@ -60,6 +60,11 @@ def format_dmy(c: Column | str) -> Column:
     return F.date_format(col_of(c), "dd/MM/yyyy")
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86_400).cast("int"))
+
+
 def year_month(c: Column | str) -> Column:
     """Period label yyyy-MM of a date."""
     return F.date_format(col_of(c), "yyyy-MM")

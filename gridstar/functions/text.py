@@ -7,6 +7,7 @@ value at a time.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -25,11 +26,6 @@ WHITESPACE = (
 # Honorifics removed from person names, as whole words with an optional dot.
 HONORIFICS = ("sr", "sra", "srta", "dr", "dra", "prof", "profª")
 
-# Code point blocks whose precomposed letters are decomposed by the accent
-# table: Latin-1 Supplement, Latin Extended-A/B, IPA, Greek, Cyrillic and
-# Latin Extended Additional / Greek Extended.
-_ACCENT_BLOCKS = ((0x00C0, 0x024F), (0x0370, 0x04FF), (0x1E00, 0x1FFF))
-
 
 @lru_cache(maxsize=1)
 def accent_table() -> tuple[str, str]:
@@ -40,15 +36,13 @@ def accent_table() -> tuple[str, str]:
     maps to that base character.
     """
     src, dst = [], []
-    for lo, hi in _ACCENT_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn"
-            )
-            if base != ch and len(base) == 1:
-                src.append(ch)
-                dst.append(base)
+    for ch in map(chr, range(0xC0, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch)[:1] in ("", "<"):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
+        if base != ch and len(base) == 1:
+            src.append(ch)
+            dst.append(base)
     return "".join(src), "".join(dst)
 
 

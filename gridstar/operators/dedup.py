@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,13 +18,12 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order``, nulls lowest.
 
-    Expressed as ``max(struct(order..., row...))`` so it aggregates partially
-    on each executor instead of sorting every key's rows in one task.
+    Each column crosses the shuffle once and each key's rows are sorted once.
+    Meant for ids that few rows share; an id's rows meet in one task.
     """
-    cols = df.columns
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.struct(*cols).alias("_row"))
-    return df.groupBy(key).agg(F.max(packed).alias("_m")).select([F.col(f"_m._row.{c}").alias(c) for c in cols])
+    latest_first = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(*latest_first))
+    return df.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
 
 
 def differing_columns(df: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Gap-free surrogate numbering that scales past one task.
 
 ``monotonically_increasing_id`` has gaps and an unpartitioned window runs on a
-single task.  Small key sets are numbered with one window over at most
-``SINGLE_TASK_MAX_ROWS`` rows.  Larger ones are range-partitioned on the order
+single task.  Rows are range-partitioned on the order
 columns and checkpointed (range bounds are sampled, so partition ids must be
 fixed before counting); each partition is numbered locally and shifted by the
 row count of all earlier partitions, a table with one row per partition.
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gridstar.session import materialize
 
-SINGLE_TASK_MAX_ROWS = 2_000_000
 ROWS_PER_RANGE = 1_000_000
 
 
@@ -26,7 +24,6 @@ def _order(cols) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order_cols, name: str = "n", start: int = 1,
-                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
                 rows_per_range: int = ROWS_PER_RANGE, rows: int | None = None) -> tuple[DataFrame, int]:
     """Number the rows of ``df`` start, start+1, ... in the given total order.
 
@@ -41,11 +38,7 @@ def number_rows(df: DataFrame, order_cols, name: str = "n", start: int = 1,
         total = base.count()
     else:
         base, total = df, rows
-    if total <= single_task_max_rows:
-        w = Window.orderBy(*order)
-        numbered = base.withColumn(name, F.row_number().over(w).cast("long") + (start - 1))
-        return numbered, total
-    parts = max(2, math.ceil(total / rows_per_range))
+    parts = max(1, math.ceil(total / rows_per_range))
     ranged = materialize(base.repartitionByRange(parts, *order)).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))

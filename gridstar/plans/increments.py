@@ -16,7 +16,7 @@ from gridstar.functions.dates import parse_date_text
 from gridstar.operators.dedup import latest_per_key
 from gridstar.plans.conform import READING_COLUMNS, clean_readings
 from gridstar.plans.readings import VERSION_ORDER
-from gridstar.session import job_dir, materialize
+from gridstar.session import job_dir, materialize, store_dir
 from gridstar.sources import tables
 
 MARK_SCHEMA = T.StructType([T.StructField("marca", T.TimestampType()), T.StructField("linhas", T.LongType())])
@@ -25,15 +25,9 @@ MARK_SCHEMA = T.StructType([T.StructField("marca", T.TimestampType()), T.StructF
 MERGE_BUCKETS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def stored_mark(spark: SparkSession, marks_path: str):
     """Largest receipt time of the last successful run, or None before the first."""
-    if not _exists(spark, marks_path):
+    if not tables.path_exists(spark, marks_path):
         return None
     return spark.read.schema(MARK_SCHEMA).parquet(marks_path).agg(F.max("marca")).first()[0]
 
@@ -49,7 +43,7 @@ def incremental_load(readings: DataFrame, target: str, marks_path: str) -> int:
     mark = stored_mark(spark, marks_path)
     taken = readings if mark is None else readings.where(F.col("recebido_em") > F.lit(mark))
     batch = clean_readings(taken)
-    if _exists(spark, target):
+    if tables.path_exists(spark, target):
         loaded = spark.read.schema(batch.schema).parquet(target)
         if mark is not None:
             loaded = loaded.where(F.col("recebido_em") > F.lit(mark))
@@ -58,17 +52,20 @@ def incremental_load(readings: DataFrame, target: str, marks_path: str) -> int:
     rows = batch.count()
     if rows:
         batch.write.mode("append").parquet(target)
-        new_mark = batch.agg(F.max("recebido_em")).first()[0]
+    # The mark covers all rows taken, those dropped as already loaded included.
+    new_mark = taken.agg(F.max("recebido_em")).first()[0]
+    if new_mark is not None:
         spark.createDataFrame([(new_mark, rows)], MARK_SCHEMA).write.mode("append").parquet(marks_path)
     return rows
 
 
 def incremental_load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load readings received since the last successful run into the cleaned readings table."""
-    out = job_dir(spark, "incremental_load_readings", fresh=True)
-    raw = tables.medicoes(spark, source_dir)
-    incremental_load(raw, f"{out}/medicoes_energia", f"{out}/_marca")
-    incremental_load(raw, f"{out}/medicoes_energia", f"{out}/_marca")
+    """Load readings received since the last successful run into the cleaned readings table.
+
+    The table and its mark last from run to run, one pair for each source folder.
+    """
+    out = store_dir(spark, "incremental_load_readings", source_dir)
+    incremental_load(tables.medicoes(spark, source_dir), f"{out}/medicoes_energia", f"{out}/_marca")
     return spark.read.parquet(f"{out}/medicoes_energia").select(*READING_COLUMNS)
 
 
@@ -85,7 +82,7 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = MERGE_BUCKETS) ->
     """
     spark = batch.sparkSession
     incoming = batch.select(*READING_COLUMNS).withColumn("_bucket", _bucket("id_medicao", buckets))
-    if _exists(spark, target):
+    if tables.path_exists(spark, target):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.schema(incoming.schema).parquet(target).where(F.col("_bucket").isin(touched))
         incoming = current.unionByName(incoming)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.functions import sql_text as S
+from gridstar.functions.dates import utc_date, year_month
 from gridstar.functions.keys import CITY_KEY_WIDTH, STATE_KEY_WIDTH, zero_pad_key
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dimension import (
@@ -138,9 +139,9 @@ def extend_location_dim_batches(spark: SparkSession, source_dir: str) -> DataFra
     rows with ``lote <= b``.
     """
     incidents = tables.ocorrencias(spark, source_dir)
-    months = incidents.select(F.date_format("recebido_em", "yyyy-MM").alias("_m")).distinct()
+    months = incidents.select(year_month(utc_date("recebido_em")).alias("_m")).distinct()
     month_batch, n_months = number_rows(months, ["_m"], name="_lote", start=2)
-    tagged = incidents.withColumn("_m", F.date_format("recebido_em", "yyyy-MM")).join(
+    tagged = incidents.withColumn("_m", year_month(utc_date("recebido_em"))).join(
         broadcast_if_small(month_batch, rows=n_months), "_m")
     arrivals = customer_arrivals(tables.clientes(spark, source_dir)).unionByName(
         incident_arrivals(tagged, F.col("_lote").cast("int"))

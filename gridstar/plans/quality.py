@@ -124,8 +124,8 @@ def reconcile_raw_vs_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = cleaned_tables(spark, source_dir)
     parts = []
     for t in tables.DATASETS:
-        raw_rows = tables.read_table(spark, source_dir, t).groupBy(F.lit(t).alias("dataset")).agg(
-            F.count(F.lit(1)).alias("brutas"))
+        raw_rows = tables.read_table(spark, source_dir, t).agg(F.count(F.lit(1)).alias("brutas")).select(
+            F.lit(t).alias("dataset"), "brutas")
         df = cleaned[t]
         if t in ("clientes", "ocorrencias_tecnicas"):
             keyed = attach_location_keys(df, dim)
@@ -135,11 +135,11 @@ def reconcile_raw_vs_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
             no_key = F.col("id_estado").isNull()
         else:
             keyed, no_key = df, F.lit(False)
-        stats = keyed.groupBy(F.lit(t).alias("dataset")).agg(
+        stats = keyed.agg(
             F.count(F.lit(1)).alias("limpas"),
             F.count(F.when(no_key, 1)).alias("sem_chave"),
             F.count(F.when(F.col(DATE_COLUMNS[t]).isNull(), 1)).alias("sem_data"),
-        )
+        ).withColumn("dataset", F.lit(t))
         parts.append(raw_rows.join(stats, "dataset").select(
             "dataset", "brutas", (F.col("brutas") - F.col("limpas")).alias("repetidas"),
             "limpas", "sem_chave", "sem_data",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstar.functions import sql_text as S
-from gridstar.functions.dates import months_between_labels, parse_date_text, year_month
+from gridstar.functions.dates import months_between_labels, parse_date_text, utc_date, year_month
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates, latest_per_key
 from gridstar.operators.ranking import top_k_per_group
@@ -165,7 +165,7 @@ def late_readings_report(spark: SparkSession, source_dir: str, days: int = 30) -
     rows = drop_exact_duplicates(tables.medicoes(spark, source_dir)).select(
         parse_date_text("data_medicao").alias("data"), "recebido_em"
     ).where(F.col("data").isNotNull())
-    atraso = F.datediff(F.to_date("recebido_em"), F.col("data"))
+    atraso = F.datediff(utc_date("recebido_em"), F.col("data"))
     return rows.groupBy(year_month("data").alias("mes")).agg(
         F.count(F.lit(1)).alias("leituras"),
         F.count(F.when(atraso > days, 1)).alias("atrasadas"),

@@ -9,6 +9,7 @@ session names none does a folder under the output root take its place.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,16 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
 
 
+def store_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Lasting folder of a job that adds to what earlier runs over the same source left."""
+    return f"{job_dir(spark, job)}/{source_key(source_dir)}"
+
+
+def source_key(source_dir: str) -> str:
+    """Short name of a source folder, the same in every session."""
+    return f"{zlib.crc32(source_dir.rstrip('/').encode('utf-8')):08x}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set under the output root only if unset."""
     sc = spark.sparkContext

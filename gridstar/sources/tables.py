@@ -86,32 +86,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Inputs smaller than this are spread over the session's task slots after the
-# scan: a table landed as one file with one row group is otherwise read, and
-# cleaned up to the first shuffle, by a single task.  Larger inputs are many
-# files and splits already and are left as scanned.
-SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one raw table of ``folder`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def spread_small(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Round-robin a small input over all task slots; round-robin keeps hot rows apart."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes < SPREAD_BELOW_BYTES and slots > 1:
-        return df.repartition(slots)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table of ``folder`` with its declared schema."""
-    path = table_path(folder, name)
-    return spread_small(spark.read.schema(SCHEMAS[name]).parquet(path), input_bytes(spark, path))
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def clientes(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +114,9 @@ def perdas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_localidade(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dimension; empty before the first load has stored one."""
+    if not path_exists(spark, table_path(folder, "dim_localidade")):
+        return spark.createDataFrame([], DIM_LOCALIDADE)
     return read_table(spark, folder, "dim_localidade")
 
 

@@ -19,13 +19,14 @@ from gridstar.plans.conform import (
 from gridstar.plans.landing import ingest_lines
 from gridstar.sources.snapshots import current_version, read_current, read_version, write_snapshot
 
-# Exact repeats share their receipt time, so dedup state older than this
-# allowance behind the newest receipt can be dropped without missing one.
-REPEAT_ALLOWANCE = "1 day"
+# Keeps what a stream remembers on local disk with copies in the checkpoint, so
+# that it may outgrow memory: repeats can arrive however far apart.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def source_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest first."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -40,7 +41,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def conform_readings_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append conformed readings; exact repeats are dropped however far apart they arrive."""
-    distinct = stream.withWatermark("recebido_em", REPEAT_ALLOWANCE).dropDuplicates(list(READING_COLUMNS))
+    distinct = stream.dropDuplicates(list(READING_COLUMNS))
     cleaned = distinct.withColumn("data_medicao", parse_date_text("data_medicao")).select(*READING_COLUMNS)
     return _start(cleaned.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint, available_now)
 
@@ -51,7 +52,7 @@ def incident_counts_stream(stream: DataFrame, out_root: str, checkpoint: str, av
     The aggregate state is one row per (state, day); each micro-batch writes
     the complete result as a new committed version of the results table.
     """
-    distinct = stream.withWatermark("recebido_em", REPEAT_ALLOWANCE).dropDuplicates()
+    distinct = stream.dropDuplicates()
     rows = distinct.select(
         normalize_state("estado").alias("estado"), parse_date_text("data_ocorrencia").alias("dia"), "tempo_reparo_h"
     ).where(F.col("estado").isNotNull() & F.col("dia").isNotNull())
@@ -102,9 +103,10 @@ def monthly_consumption_stream(stream: DataFrame, out: str, checkpoint: str, lat
 
     Event time is the reading month.  A (customer, month) row is emitted once
     the watermark, the newest reading month seen minus ``lateness``, passes it;
-    readings for a month already closed are dropped as late.
+    readings for a month already closed are dropped as late.  Of rows that
+    repeat a reading's id, corrections included, the first to arrive counts.
     """
-    rows = stream.withColumn("data", parse_date_text("data_medicao")).where(
+    rows = stream.dropDuplicates(["id_medicao"]).withColumn("data", parse_date_text("data_medicao")).where(
         F.col("id_cliente").isNotNull() & F.col("data").isNotNull() & F.col("consumo_kwh").isNotNull()
     ).withColumn("mes_inicio", F.to_timestamp(F.trunc("data", "month")))
     monthly = rows.withWatermark("mes_inicio", lateness).groupBy("id_cliente", "mes_inicio").agg(

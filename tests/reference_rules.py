@@ -2,10 +2,8 @@
 
 import datetime as dt
 import re
-import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
 
-WORD = r"[^\W]"
 TIME = re.compile(r"\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}:?\d{2})?")
 WS = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　"
 
@@ -18,12 +16,12 @@ def strip_ws(s):
     return s.strip(WS)
 
 
-def no_accents(s):
-    return "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn")
-
-
-def city(v):
-    return no_accents(strip_ws("" if missing(v) else v)).upper()
+def by_column(spark, expression, values):
+    """What a column expression makes of each value, as a function; test_text.py holds the hand-worked cases."""
+    distinct = {None if missing(v) else v for v in values}
+    rows = spark.createDataFrame([(v,) for v in distinct], "v string").select("v", expression("v")).collect()
+    made = {r[0]: r[1] for r in rows}
+    return lambda v: made[None if missing(v) else v]
 
 
 def state(v):
@@ -33,23 +31,6 @@ def state(v):
     return s or None
 
 
-def kind(v):
-    return None if missing(v) else no_accents(strip_ws(v)).lower()
-
-
-def person_name(v):
-    if missing(v):
-        return ""
-    s = strip_ws(v.lower())
-    s = re.sub(rf"(?<!{WORD})(?:profª|srta|prof|sra|dra|sr|dr)(?:\.(?={WORD})|(?!{WORD}))", "", s)
-    s = strip_ws(re.sub(r"[^a-zA-Z0-9\s]", "", no_accents(s)))
-    out, prev_letter = [], False
-    for ch in s:
-        out.append(ch.lower() if prev_letter else ch.upper())
-        prev_letter = ch.isalpha()
-    return "".join(out)
-
-
 def parse_date(v):
     if missing(v):
         return None

@@ -3,6 +3,7 @@
 import pandas as pd
 
 import reference_rules as R
+from gridstar.functions.text import clean_person_name, normalize_city
 from gridstar.jobs import JOBS
 from gridstar.sources import tables
 
@@ -39,7 +40,9 @@ def test_check_column_types(spark, odd):
     decimals = {"consumo_kwh": 15, "perda_tecnica_kwh": 15, "perda_nao_tecnica_kwh": 15, "tempo_reparo_h": 10}
     dates = {"clientes": "data_adesao", "ocorrencias_tecnicas": "data_ocorrencia", "perdas_energia": "data_perda",
              "medicoes_energia": "data_medicao"}
-    clean = {"nome_cliente": R.person_name, "cidade": R.city, "estado": R.state}
+    people, incidents = frame(spark, odd, "clientes"), frame(spark, odd, "ocorrencias_tecnicas")
+    clean = {"nome_cliente": R.by_column(spark, clean_person_name, people.nome_cliente), "estado": R.state,
+             "cidade": R.by_column(spark, normalize_city, [*people.cidade, *incidents.cidade])}
     want = set()
     for t, key in tables.PRIMARY_KEYS.items():
         df = frame(spark, odd, t).drop_duplicates()
@@ -61,7 +64,7 @@ def test_check_column_types(spark, odd):
 
 def test_distinct_places_first_seen(spark, odd):
     df = frame(spark, odd, "ocorrencias_tecnicas")
-    df["c"] = df.cidade.map(R.city)
+    df["c"] = df.cidade.map(R.by_column(spark, normalize_city, df.cidade))
     df["e"] = df.estado.map(R.state)
     df = df[df.e.notna()].sort_values(["recebido_em", "id_ocorrencia"])
     first = df.groupby(["c", "e"], sort=False).agg(t=("recebido_em", "first"), i=("id_ocorrencia", "first"),
@@ -75,7 +78,9 @@ def test_distinct_places_first_seen(spark, odd):
 
 def test_conform_customers_names_and_dates(spark, odd):
     raw = frame(spark, odd, "clientes").drop_duplicates()
-    want = sorted((r.id_cliente, R.person_name(r.nome_cliente), R.city(r.cidade), R.state(r.estado) or "",
+    name = R.by_column(spark, clean_person_name, raw.nome_cliente)
+    city = R.by_column(spark, normalize_city, raw.cidade)
+    want = sorted((r.id_cliente, name(r.nome_cliente), city(r.cidade), R.state(r.estado) or "",
                    str(R.parse_date(r.data_adesao))) for r in raw.itertuples())
     got = sorted((r.id_cliente, r.nome_cliente, r.cidade, r.estado or "", str(r.data_adesao))
                  for r in JOBS["conform_customers"](spark, odd).collect())

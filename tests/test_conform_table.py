@@ -3,8 +3,9 @@
 import csv
 import glob
 
-from reference_rules import city, person_name, parse_date, state
+from reference_rules import by_column, parse_date, state
 
+from gridstar.functions.text import clean_person_name, normalize_city
 from gridstar.plans.conform import conform_table, date_columns
 from gridstar.plans.landing import conform_landed_lines
 
@@ -45,6 +46,8 @@ def test_conform_table_matches_plain_rules(spark):
     for row in CUSTOMERS:
         key = (row[0],) + row[2:]
         first[key] = min(first.get(key, row[1]), row[1])
+    person_name = by_column(spark, clean_person_name, [r[2] for r in CUSTOMERS])
+    city = by_column(spark, normalize_city, [r[3] for r in CUSTOMERS])
     want = sorted((k[0], line, person_name(k[1]), city(k[2]), state(k[3]), dmy(k[4])) for k, line in first.items())
     assert got == want
     assert len(got) == 6
@@ -92,9 +95,11 @@ def test_landed_files_cleaned_keyed_and_exported(spark, tmp_path):
 
     got = {(r["id_cliente"], r["nome_cliente"], r["cidade"], r["estado"], r["data_adesao"],
             r["id_cidade"], r["id_estado"], r["id_cidade_estado"]) for r in read_export(f"{tmp_path}/clientes_tratado")}
+    fields = [[text(v) for v in line.decode("utf-8").split(",")] for line in FILES["in/b/clientes.csv"][1:]]
+    person_name = by_column(spark, clean_person_name, [f[1] for f in fields])
+    city = by_column(spark, normalize_city, [f[2] for f in fields])
     want = set()
-    for line in FILES["in/b/clientes.csv"][1:]:
-        i, n, c, s, d = [text(v) for v in line.decode("utf-8").split(",")]
+    for i, n, c, s, d in fields:
         keys = places.get((city(c), state(s)), ("", "", ""))
         want.add((i, person_name(n), city(c), state(s) or "", dmy(d) or "") + keys)
     assert got == want

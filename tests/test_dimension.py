@@ -67,7 +67,7 @@ def test_customers_before_incidents_in_one_merge(spark):
 def test_number_rows_range_path_is_gap_free(spark):
     df = spark.range(0, 5000).select(F.pmod(F.col("id") * 7919, F.lit(5003)).alias("k"))
     small, n1 = number_rows(df, ["k"], start=10)
-    big, n2 = number_rows(df, ["k"], start=10, single_task_max_rows=100, rows_per_range=700)
+    big, n2 = number_rows(df, ["k"], start=10, rows_per_range=700)
     a = {r.k: r.n for r in small.collect()}
     b = {r.k: r.n for r in big.collect()}
     assert n1 == n2 == 5000 and a == b

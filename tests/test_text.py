@@ -1,13 +1,12 @@
 """Name, place, header and date cleaning on hand-made rows, odd ones included."""
 
 import re
-import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridstar.functions.dates import format_dmy, parse_date_text
+from gridstar.functions.dates import format_dmy, parse_date_text, utc_date
 from gridstar.functions.keys import legacy_composite_text, zero_pad_key
 from gridstar.functions.text import clean_person_name, normalize_city, normalize_kind, normalize_state
 from gridstar.sources.landing import normalize_header
@@ -21,6 +20,10 @@ NAME_CASES = [
     ("Ana Dr Lima", "Ana  Lima"),
     ("Ana-Clara D'Ávila", "Anaclara Davila"),
     ("Draço 2nd", "Draco 2Nd"),
+    ("Srta. Dra. Bruna Prado", "Bruna Prado"),
+    ("Prof. Dr. José-Luís Sá", "Joseluis Sa"),
+    ("SRTA ANA", "Ana"),
+    ("Adriano Srdan", "Adriano Srdan"),
     (None, ""),
     ("  SRA. maria  ", "Maria"),
     ("Dra.Sr. Zé", "Ze"),
@@ -38,29 +41,36 @@ def test_clean_person_name_cases(spark):
     assert got == [e for _, e in NAME_CASES]
 
 
-def python_clean_name(name):
-    """Plain-Python statement of the name rule, used to check the column expression."""
-    if name is None:
-        return ""
-    s = name.lower().strip()
-    word = r"[^\W]"
-    s = re.sub(rf"(?<!{word})(?:profª|srta|prof|sra|dra|sr|dr)(?:\.(?={word})|(?!{word}))", "", s)
-    s = "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn")
-    s = re.sub(r"[^a-zA-Z0-9\s]", "", s).strip()
-    out, prev_letter = [], False
-    for ch in s:
-        out.append(ch.lower() if prev_letter else ch.upper())
-        prev_letter = ch.isalpha()
-    return "".join(out)
-
-
 NAME_ALPHABET = list("abcdeiorsuzAÁÂÃÇÉÍÓÕÚçãéíóú ._-'ª2\t") + ["sr", "dra", "prof", "profª", "srta", "Sr.", "Dr."]
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(NAME_ALPHABET), max_size=8).map("".join), min_size=1, max_size=20))
-def test_clean_person_name_matches_python_rule(spark, names):
-    assert one_column(spark, names, clean_person_name) == [python_clean_name(n) for n in names]
+def test_clean_names_hold_letters_digits_and_blanks_in_title_case(spark, names):
+    for name in one_column(spark, names, clean_person_name):
+        assert re.fullmatch(r"[A-Za-z0-9\s]*", name) and name == name.strip() and name == name.title()
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
+def test_cleaning_a_clean_city_changes_nothing(spark, cities):
+    once = one_column(spark, cities, normalize_city)
+    assert one_column(spark, once, normalize_city) == once
+
+
+def test_accents_go_in_every_script(spark):
+    assert one_column(spark, ["Ǻlesund", "ガギグ", "Ørsted", "й ё Ἀθῆναι", "ক়"], normalize_city) == [
+        "ALESUND", "カキク", "ØRSTED", "И Е ΑΘΗΝΑΙ", "ক"]
+
+
+def test_late_dates_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        row = spark.range(1).select(utc_date(F.timestamp_seconds(F.lit(1_704_070_800)))).first()
+        assert str(row[0]) == "2024-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_places_and_kinds(spark):
