@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstar.plans import conform, customers, incidents, increments, landing, losses, places, quality, readings, star
+from gridstar.plans import (calendar, conform, customers, history, incidents, increments, landing, losses, places,
+                            quality, readings, star)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_person_names": customers.clean_person_names,
@@ -35,6 +36,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "conform_landed_files": landing.conform_landed_files,
     "csv_file_profile": landing.csv_file_profile,
     "monthly_losses_by_state": losses.monthly_losses_by_state,
+    "losses_by_place_month": losses.losses_by_place_month,
+    "dimension_snapshot_changes": history.dimension_snapshot_changes,
+    "build_calendar_dim": calendar.build_calendar_dim,
     "loss_totals_by_state_year": losses.loss_totals_by_state_year,
     "consumption_by_customer_month": readings.consumption_by_customer_month,
     "consumption_by_place_month": readings.consumption_by_place_month,

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstar.functions import sql_text as S
-from gridstar.functions.dates import year_month
+from gridstar.functions.dates import parse_date_text, year_month
+from gridstar.operators.dedup import drop_exact_duplicates
+from gridstar.operators.dimension import normalize_places
 from gridstar.operators.sizing import broadcast_if_small
 from gridstar.plans.conform import clean_losses
 from gridstar.plans.readings import placed_monthly
@@ -48,6 +50,21 @@ def loss_totals_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame
     return yearly.withColumn("posicao", F.rank().over(Window.partitionBy("ano").orderBy(F.desc("total"))).cast("int"))
 
 
+def losses_by_place_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Losses per city and month, summed over the feeders there, with the non-technical share."""
+    rows = normalize_places(drop_exact_duplicates(tables.read_table(spark, source_dir, "perdas_localidade")))
+    dated = rows.withColumn("mes", year_month(parse_date_text("data_perda"))).where(
+        F.col("estado").isNotNull() & F.col("mes").isNotNull())
+    # Feeders are first merged to one row each, so a hot city is counted from few rows.
+    feeders = dated.groupBy("estado", "cidade", "mes", "id_alimentador").agg(
+        F.sum("perda_tecnica_kwh").alias("tecnica"), F.sum("perda_nao_tecnica_kwh").alias("nao_tecnica"))
+    total = F.col("tecnica") + F.col("nao_tecnica")
+    return feeders.groupBy("estado", "cidade", "mes").agg(
+        F.count("id_alimentador").alias("alimentadores"),
+        F.sum("tecnica").alias("tecnica"), F.sum("nao_tecnica").alias("nao_tecnica"),
+    ).withColumn("parcela_nao_tecnica", F.when(total != 0, F.col("nao_tecnica") / total))
+
+
 def losses_vs_consumption_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly losses against billed consumption per state: loss share of energy delivered."""
     losses = dated_losses(spark, source_dir).groupBy("estado", "mes").agg(

@@ -61,6 +61,22 @@ ARQUIVOS_CSV = T.StructType([
     T.StructField("conteudo", T.BinaryType()),
 ])
 
+PERDAS_LOCALIDADE = T.StructType([
+    T.StructField("id_perda_local", T.LongType()),
+    T.StructField("id_alimentador", T.LongType()),
+    T.StructField("data_perda", T.StringType()),
+    T.StructField("cidade", T.StringType()),
+    T.StructField("estado", T.StringType()),
+    T.StructField("perda_tecnica_kwh", T.DoubleType()),
+    T.StructField("perda_nao_tecnica_kwh", T.DoubleType()),
+])
+
+VERSOES_DIM_LOCALIDADE = T.StructType([
+    T.StructField("versao", T.LongType()),
+    T.StructField("lote", T.StringType()),
+    *DIM_LOCALIDADE.fields,
+])
+
 SCHEMAS = {
     "clientes": CLIENTES,
     "medicoes_energia": MEDICOES,
@@ -68,6 +84,8 @@ SCHEMAS = {
     "perdas_energia": PERDAS,
     "dim_localidade": DIM_LOCALIDADE,
     "arquivos_csv": ARQUIVOS_CSV,
+    "perdas_localidade": PERDAS_LOCALIDADE,
+    "versoes_dim_localidade": VERSOES_DIM_LOCALIDADE,
 }
 
 # The four raw datasets of a load, in the order the load processes them.
