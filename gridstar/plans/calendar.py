@@ -14,7 +14,7 @@ from gridstar.sources.sinks import write_parquet
 
 def build_calendar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the calendar dimension and count the incidents and readings of each of its days."""
-    out = job_dir(spark, "build_calendar_dim", fresh=True)
+    out = job_dir(spark, "build_calendar_dim")
     days = write_parquet(calendar.build_calendar_dim(spark), f"{out}/dim_calendario")
     counted = days
     for name, rows, column in (

@@ -96,7 +96,7 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = MERGE_BUCKETS) ->
 
 def merge_reading_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge readings into a keyed table in receipt-year batches; return the current rows."""
-    out = job_dir(spark, "merge_reading_corrections", fresh=True)
+    out = job_dir(spark, "merge_reading_corrections")
     raw = tables.medicoes(spark, source_dir)
     years = [r[0] for r in raw.select(F.year("recebido_em")).distinct().orderBy(1).collect()]
     for y in years:

@@ -46,15 +46,19 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder of one job under the output root; ``fresh`` adds a run folder."""
+def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
+    """Folder of one job under the output root.
+
+    Each run gets a folder of its own, so that results of earlier runs stay readable;
+    with ``fresh`` off it is the job's lasting folder.
+    """
     base = f"{output_root(spark)}/{job}"
     return f"{base}/run-{uuid.uuid4().hex[:12]}" if fresh else base
 
 
 def store_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """Lasting folder of a job that adds to what earlier runs over the same source left."""
-    return f"{job_dir(spark, job)}/{source_key(source_dir)}"
+    return f"{job_dir(spark, job, fresh=False)}/{source_key(source_dir)}"
 
 
 def source_key(source_dir: str) -> str:

@@ -50,3 +50,10 @@ def test_headers_named_like_the_record_place_are_kept(spark, tmp_path):
     assert report.linhas_carregadas == 1
     row = spark.read.parquet(f"{tmp_path}/raw/clientes").first().asDict()
     assert row == {"arquivo": "in/b/clientes.csv", "linha": 2, "linha_1": "7", "arquivo_2": "a", "x": "b"}
+
+
+def test_an_earlier_result_stays_readable(spark, odd, sf001):
+    first = conform.conform_losses(spark, odd)
+    rows = first.count()
+    conform.conform_losses(spark, sf001).count()
+    assert first.count() == rows and len(first.collect()) == rows
