@@ -50,7 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of every document that is left."""
-    return piece_transducer.encode_documents(docs, share_file(spark, vocabulary_path("piece_bpe_32k.model")))
+    definition = share_file(spark, vocabulary_path("piece_bpe_32k.model"))
+    # Executors still hold what earlier stages left, so this one remembers less.
+    return piece_transducer.encode_documents(docs, definition, remembered=250_000)
 
 
 STAGES = [

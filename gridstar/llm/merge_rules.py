@@ -17,8 +17,8 @@ PAIR_CACHE_SIZE = 1_000_000
 class MergeRules:
     """``rank(a, b)`` gives the priority of joining two symbols, lowest first, or None."""
 
-    def __init__(self, rank: Callable[[str, str], float | None]):
-        self._rank = rank
+    def __init__(self, rank: Callable[[str, str], float | None], remembered: int = PAIR_CACHE_SIZE):
+        self._rank, self._remembered = rank, remembered
         self._pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, symbols: Sequence[str]) -> list[str]:
@@ -37,7 +37,7 @@ class MergeRules:
         key = (left, right)
         known = self._pairs.get(key)
         if known is None:
-            if len(self._pairs) >= PAIR_CACHE_SIZE:
+            if len(self._pairs) >= self._remembered:
                 self._pairs.clear()
             known = self._pairs[key] = self.merge([*symbols(left), *symbols(right)]) == [left, right]
         return known

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.llm.merge_rules import MergeRules
-from gridstar.llm.word_tokens import Memory, share_file, vocabulary_path
+from gridstar.llm.word_tokens import CACHE_SIZE, Memory, share_file, vocabulary_path
 
 BLANK = "▁"
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
@@ -34,13 +34,16 @@ _CUTS = (re.compile(rf"{BLANK}*(?:[{_SIGNS}]+|[^{_SIGNS}{BLANK}\n]+)|{BLANK}+|\n
          re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"), re.compile(r"(?s).+"))
 
 _SLICE_ROWS = 500
-_loaded: dict[bytes, PieceTransducer] = {}
+_loaded: dict[tuple[bytes, int], PieceTransducer] = {}
 
 
 class PieceTransducer:
-    """Encoder and decoder of one SentencePiece byte-pair model file."""
+    """Encoder and decoder of one SentencePiece byte-pair model file.
 
-    def __init__(self, definition: bytes):
+    It remembers the pieces of up to ``remembered`` parts of texts; fewer save memory and take longer.
+    """
+
+    def __init__(self, definition: bytes, remembered: int = CACHE_SIZE):
         from sentencepiece import sentencepiece_model_pb2 as format_of
 
         model = format_of.ModelProto.FromString(definition)
@@ -59,19 +62,20 @@ class PieceTransducer:
                 value = int(piece.piece[3:5], 16)
                 self._bytes[value] = i
                 self._spelling[i] = bytes([value])
-        self._rules = MergeRules(lambda a, b: scores.get(a + b))
+        self._rules = MergeRules(lambda a, b: scores.get(a + b), remembered)
         self._beginnings = {piece[:n] for piece in self._ids for n in range(1, len(piece) + 1)}
         self._whole = Memory(lambda piece: self._rules.merge(piece) == [piece])
-        self._parts = Memory(lambda part: array("i", self.shortest_path(part)).tobytes())
+        self._parts = Memory(lambda part: array("i", self.shortest_path(part)).tobytes(), remembered)
         # Where no piece reaches across, the text can be cut and its parts be encoded alone.
         self._cut = next(c for c in _CUTS if all(c.findall(piece) == [piece] for piece in self._ids))
 
     @classmethod
-    def of(cls, definition: bytes) -> PieceTransducer:
+    def of(cls, definition: bytes, remembered: int = CACHE_SIZE) -> PieceTransducer:
         """The process's transducer for a model file, compiled on first use."""
-        if definition not in _loaded:
-            _loaded[definition] = cls(definition)
-        return _loaded[definition]
+        key = definition, remembered
+        if key not in _loaded:
+            _loaded[key] = cls(definition, remembered)
+        return _loaded[key]
 
     def _arcs(self, text: str, start: int) -> Iterator[tuple[int, str | None, int]]:
         """Arcs that read the text from ``start``: their end, their piece (None for bytes) and cost."""
@@ -116,14 +120,14 @@ class PieceTransducer:
         return text.removeprefix(self._prefix).replace(BLANK, " ")
 
 
-def encode_documents(docs: DataFrame, definition) -> DataFrame:
+def encode_documents(docs: DataFrame, definition, remembered: int = CACHE_SIZE) -> DataFrame:
     """``(doc_id, n_pieces, piece_ids, restored)``; ``restored`` tells whether decoding gave the text back.
 
     ``definition`` is a broadcast of the model file.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer.of(definition.value)
+        transducer = PieceTransducer.of(definition.value, remembered)
         for batch in batches:
             for first in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(first, _SLICE_ROWS)

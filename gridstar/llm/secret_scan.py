@@ -273,14 +273,14 @@ def tag_words(words: Words, field: SecretField) -> list[tuple[int, int]]:
 def scan(docs: DataFrame, field: SecretField | None) -> DataFrame:
     """Each row as ``doc`` with the spans of its secrets: ``array<struct<start, kind, end>>`` by start and kind."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
-    rows = docs.select(F.col("text"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     names = (*KINDS, TAGGED)
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            texts = batch.column(0)
+            texts = batch.column(0).field("text")
             spans = [base_spans(t.as_py() or "") for t in texts]
             for first, data, ends in _slices(texts) if known else ():
                 words = read_words(data, ends)
@@ -294,7 +294,7 @@ def scan(docs: DataFrame, field: SecretField | None) -> DataFrame:
                     if not any(start < e and s < end for s, _, e in own):
                         own.append((start, len(KINDS), end))
             out = [[{"start": s, "kind": names[k], "end": e} for s, k, e in sorted(own)] for own in spans]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(out, span_type)], names=["doc", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, span_type)], names=["doc", "spans"])
 
     kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc {kind}, spans array<struct<start:long,kind:string,end:long>>")

@@ -50,12 +50,12 @@ def is_plain(text: str) -> bool:
 class Memory(dict):
     """Answers by key, worked out on first use and forgotten all at once when full."""
 
-    def __init__(self, answer: Callable[[str], object]):
+    def __init__(self, answer: Callable[[str], object], size: int = CACHE_SIZE):
         super().__init__()
-        self._answer = answer
+        self._answer, self._size = answer, size
 
     def __missing__(self, key: str):
-        if len(self) >= CACHE_SIZE:
+        if len(self) >= self._size:
             self.clear()
         self[key] = found = self._answer(key)
         return found
