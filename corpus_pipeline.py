@@ -21,9 +21,15 @@ from gridstar.session import build_session, job_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language to the predicted one; texts without any letters go."""
+    """Set each document's language to the predicted one; texts without any letters go.
+
+    Where no document has a label to learn from, languages stay as they are.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
-    found = language.predict(docs, language.fit(docs), [whole]).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.predict(docs, model, [whole]).where(F.col("lang_pred") != language.UNKNOWN)
     return found.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,3 +20,11 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_docs, no_docs, tmp_p
             if number == 3:
                 assert docs.count() == before.count()
         assert docs.columns == ["doc_id", "n_pieces", "piece_ids", "restored"]
+
+
+def test_documents_without_language_labels_stay(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    with_letters = [r for r in docs.collect() if any(map(str.isalpha, r.text or ""))]
+    assert with_letters and sorted(map(str, kept.collect())) == sorted(map(str, with_letters))
