@@ -33,19 +33,22 @@ NEIGHBOURS = 8
 MAX_ROUNDS = 4
 AUDITED = 256  # vectors that each round's result is checked for
 
-_WINDOW = 256  # members of a cell compared at once
+_WINDOW = 256  # usual members of a cell, and neighbours compared at once
+_PART = 2048  # members of a larger cell that are compared with each other part in one task
 _LOOSE = 1e-4  # single precision finds candidates; doubles decide
 _FOUND = "node long, found array<struct<loss:float,id:long>>"
 _FOUND_TYPE = pa.list_(pa.struct([("loss", pa.float32()), ("id", pa.int64())]))
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector its ``k`` nearest others here: owners, ids and losses (one minus cosine)."""
-    cosines = vectors @ vectors.T
-    cosines[ids[:, None] == ids] = -1
+def _best(ids: np.ndarray, vectors: np.ndarray, k: int,
+          rows: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each vector of ``rows`` its ``k`` nearest others here: owners, ids and losses (one minus cosine)."""
+    own = ids[rows]
+    cosines = vectors[rows] @ vectors.T
+    cosines[own[:, None] == ids] = -1
     k = min(k, len(ids) - 1)
     at = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    return np.repeat(ids, k), ids[at].ravel(), 1 - np.take_along_axis(cosines, at, 1).ravel()
+    return np.repeat(own, k), ids[at].ravel(), 1 - np.take_along_axis(cosines, at, 1).ravel()
 
 
 def _listed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
@@ -74,6 +77,30 @@ def _in_windows(batches: Iterator[pa.RecordBatch], width: int, k: int, group_col
             yield _listed(parts, k)
 
 
+def _in_cells(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Nearest others among all rows ``(cell, node, unit)`` of each cell; a cell may span batches."""
+    def compared(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = np.concatenate([p.column(1).to_numpy() for p in parts])
+        if len(ids) > 1:
+            vectors = np.concatenate([matrix(p.column(2), width) for p in parts]).astype(np.float32)
+            yield _listed([_best(ids, vectors, k, slice(a, a + _WINDOW)) for a in range(0, len(ids), _WINDOW)], k)
+
+    held, last = [], None
+    for batch in batches:
+        cells = batch.column(0).to_pylist()
+        cuts = [0, *(i for i in range(1, len(cells)) if cells[i] != cells[i - 1]), len(cells)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            if held and cells[a] != last:
+                yield from compared(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = cells[a]
+    if held:
+        yield from compared(held)
+
+
 def _merge(found: DataFrame, k: int) -> DataFrame:
     """Keep each node's ``k`` nearest of all that were found for it."""
     return found.groupBy("node").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
@@ -85,7 +112,11 @@ def _single(column: str) -> Column:
 
 
 def start_graph(vectors: DataFrame, width: int, largest_label: int, k: int, seed: int) -> DataFrame:
-    """Neighbours found in cells of random hyperplanes, several sets of them."""
+    """Neighbours found in cells of random hyperplanes, several sets of them.
+
+    All members of a cell are compared.  A large cell is dealt into parts, and each pair of
+    parts is a cell of its own, so no task grows with it.
+    """
     bits = max(1, ceil(log2(max(2, largest_label / _WINDOW))))
     together = (1 - np.arccos(MIN_COSINE) / np.pi) ** bits  # chance that a linked pair shares a cell
     tables = max(2, ceil(log(1e-3) / log(1 - together)))
@@ -99,10 +130,17 @@ def start_graph(vectors: DataFrame, width: int, largest_label: int, k: int, seed
 
     placed = map_matrix(vectors.select("label", "node", _single("unit")), width,
                         "label int, node long, codes array<long>, unit array<float>", place)
-    cells = placed.select("label", F.posexplode("codes").alias("table", "code"), "node", "unit")
-    return (cells.repartitionByRange("label", "table", "code", "node")
-            .sortWithinPartitions("label", "table", "code", "node").select("label", "table", "node", "unit")
-            .mapInArrow(lambda batches: _in_windows(batches, width, k, 2), _FOUND))
+    place_of = ["label", "table", "code"]
+    large = materialize(placed.select("label", F.posexplode("codes").alias("table", "code")).groupBy(*place_of)
+                        .agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts")).where("parts > 1"))
+    cells = (placed.select("label", F.posexplode("codes").alias("table", "code"), "node", "unit")
+             .join(broadcast_if_small(large), place_of, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("node", F.lit(5)), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select(F.concat_ws(" ", *place_of, F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+                     "node", "unit"))
+    return (cells.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(lambda batches: _in_cells(batches, width, k), _FOUND))
 
 
 def refine(graph: DataFrame, vectors: DataFrame, width: int, k: int) -> DataFrame:

@@ -113,6 +113,18 @@ def test_near_duplicate_vectors(vectors):
         assert r.component_id == expected.get(r.vec_id) and r.kept == (r.vec_id == r.component_id or r.vec_id is None)
 
 
+def test_cells_compare_distant_members(spark):
+    """A dense topic falls into few cells; partners there have ids far apart."""
+    rng = np.random.default_rng(8)
+    topic = np.eye(16)[0] + rng.normal(size=(2500, 16)) * np.sqrt(0.05 / 16)
+    points = np.concatenate([topic, topic + rng.normal(size=topic.shape) * 0.001])
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    rows = spark.createDataFrame([(0, i, u.tolist()) for i, u in enumerate(units)], "label int, node long, unit array<double>")
+    found = near_vectors.start_graph(rows, 16, len(units), 2, 0).select("node", F.explode("found.id").alias("id"))
+    partners = found.where(F.abs(F.col("id") - F.col("node")) == len(topic)).select("node").distinct()
+    assert partners.count() == len(units)
+
+
 def test_exact_search(spark, vectors):
     rows = exact_search.quantise(usable_vectors(vectors))
     got = {(r.query_id, r.rank): (r.vec_id, r.score)
