@@ -1,11 +1,12 @@
 """Near-duplicate vectors by NN-descent.
 
 A neighbour graph starts from random cells, whose members are compared with each
-other, and is refined by joining neighbours of neighbours.  An audit compares a
-sample of vectors with all others; while links are missing, another round runs
-with fresh cells and longer lists.  Full lists are enlarged last: each group that
-near links connect is compared as a whole, in blocks, which settles every link
-and its count exactly.
+other, and is refined by joining neighbours of neighbours.  Near links connect
+vectors to groups.  Further rounds with fresh cells list only neighbours of other
+groups, so that near ones of a vector's own group never crowd out a link to
+another.  They go on until a round finds no new link and an audit, which compares
+a sample of vectors with all others, finds none either.  Last, each group is
+compared as a whole, in blocks, which settles every link and its count exactly.
 
 Only vectors with equal labels are compared.  Vectors that are null, empty, zero
 or hold null or non-finite components, and those without a label, link with
@@ -30,7 +31,6 @@ from gridstar.session import materialize
 
 MIN_COSINE = 0.98
 NEIGHBOURS = 8
-MAX_ROUNDS = 4
 AUDITED = 256  # vectors that each round's result is checked for
 
 _WINDOW = 256  # usual members of a cell, and neighbours compared at once
@@ -40,50 +40,51 @@ _FOUND = "node long, found array<struct<loss:float,id:long>>"
 _FOUND_TYPE = pa.list_(pa.struct([("loss", pa.float32()), ("id", pa.int64())]))
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, k: int,
+def _best(ids: np.ndarray, groups: np.ndarray, vectors: np.ndarray, k: int,
           rows: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector of ``rows`` its ``k`` nearest others here: owners, ids and losses (one minus cosine)."""
-    own = ids[rows]
+    """For each vector of ``rows`` its ``k`` nearest of other groups: owners, ids and losses (one minus cosine)."""
     cosines = vectors[rows] @ vectors.T
-    cosines[own[:, None] == ids] = -1
+    cosines[groups[rows, None] == groups] = -np.inf
     k = min(k, len(ids) - 1)
     at = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    return np.repeat(own, k), ids[at].ravel(), 1 - np.take_along_axis(cosines, at, 1).ravel()
+    loss = 1 - np.take_along_axis(cosines, at, 1).ravel()
+    known = np.isfinite(loss)
+    return np.repeat(ids[rows], k)[known], ids[at].ravel()[known], loss[known]
 
 
-def _listed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
+def _listed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """One row per owner from runs of its neighbours."""
     owner, other, loss = (np.concatenate(c) for c in zip(*parts))
+    if not len(owner):
+        return
     cuts = np.concatenate([[0], np.flatnonzero(owner[1:] != owner[:-1]) + 1, [len(owner)]])
     pairs = pa.StructArray.from_arrays([pa.array(loss, pa.float32()), pa.array(other, pa.int64())], ["loss", "id"])
-    return pa.RecordBatch.from_arrays(
+    yield pa.RecordBatch.from_arrays(
         [pa.array(owner[cuts[:-1]]), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pairs)], ["node", "found"])
 
 
-def _in_windows(batches: Iterator[pa.RecordBatch], width: int, k: int, group_columns: int) -> Iterator[pa.RecordBatch]:
-    """Nearest others within overlapping windows of each run of rows with equal leading columns."""
+def _in_windows(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Nearest others within overlapping windows of the rows ``(centre, node, group, unit)`` of each centre."""
     for batch in batches:
         if batch.num_rows < 2:
             continue
-        keys = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(group_columns)]
-        ids = batch.column(group_columns).to_numpy(zero_copy_only=False)
-        vectors = matrix(batch.column(group_columns + 1), width).astype(np.float32)
-        change = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-        cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(ids)]])
+        centre, ids, groups = (batch.column(i).to_numpy() for i in range(3))
+        vectors = matrix(batch.column(3), width).astype(np.float32)
+        cuts = np.concatenate([[0], np.flatnonzero(centre[1:] != centre[:-1]) + 1, [len(ids)]])
         windows = [(a, min(a + _WINDOW, end)) for begin, end in zip(cuts[:-1], cuts[1:])
                    for a in range(begin, max(end - _WINDOW // 2, begin + 1), _WINDOW // 2)]
-        parts = [_best(ids[a:b], vectors[a:b], k) for a, b in windows if b - a > 1]
+        parts = [_best(ids[a:b], groups[a:b], vectors[a:b], k) for a, b in windows if b - a > 1]
         if parts:
-            yield _listed(parts, k)
+            yield from _listed(parts)
 
 
 def _in_cells(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Nearest others among all rows ``(cell, node, unit)`` of each cell; a cell may span batches."""
+    """Nearest others among all rows ``(cell, node, group, unit)`` of each cell; a cell may span batches."""
     def compared(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = np.concatenate([p.column(1).to_numpy() for p in parts])
+        ids, groups = (np.concatenate([p.column(i).to_numpy() for p in parts]) for i in (1, 2))
         if len(ids) > 1:
-            vectors = np.concatenate([matrix(p.column(2), width) for p in parts]).astype(np.float32)
-            yield _listed([_best(ids, vectors, k, slice(a, a + _WINDOW)) for a in range(0, len(ids), _WINDOW)], k)
+            vectors = np.concatenate([matrix(p.column(3), width) for p in parts]).astype(np.float32)
+            yield from _listed([_best(ids, groups, vectors, k, slice(a, a + _WINDOW)) for a in range(0, len(ids), _WINDOW)])
 
     held, last = [], None
     for batch in batches:
@@ -112,7 +113,7 @@ def _single(column: str) -> Column:
 
 
 def start_graph(vectors: DataFrame, width: int, largest_label: int, k: int, seed: int) -> DataFrame:
-    """Neighbours found in cells of random hyperplanes, several sets of them.
+    """Neighbours of other groups found in cells of random hyperplanes, several sets of them.
 
     All members of a cell are compared.  A large cell is dealt into parts, and each pair of
     parts is a cell of its own, so no task grows with it.
@@ -126,19 +127,19 @@ def start_graph(vectors: DataFrame, width: int, largest_label: int, k: int, seed
     def place(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
         codes = ((rows @ planes > 0).reshape(len(rows), tables, bits) * weights).sum(2)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * tables, pa.int32()), pa.array(codes.ravel()))
-        return [batch.column(0), batch.column(1), lists, batch.column(2)]
+        return [*batch.columns[:3], lists, batch.column(3)]
 
-    placed = map_matrix(vectors.select("label", "node", _single("unit")), width,
-                        "label int, node long, codes array<long>, unit array<float>", place)
+    placed = map_matrix(vectors.select("label", "node", "group", _single("unit")), width,
+                        "label int, node long, group long, codes array<long>, unit array<float>", place)
     place_of = ["label", "table", "code"]
     large = materialize(placed.select("label", F.posexplode("codes").alias("table", "code")).groupBy(*place_of)
                         .agg(F.ceil(F.count("*") / _PART).cast("int").alias("parts")).where("parts > 1"))
-    cells = (placed.select("label", F.posexplode("codes").alias("table", "code"), "node", "unit")
+    cells = (placed.select("label", F.posexplode("codes").alias("table", "code"), "node", "group", "unit")
              .join(broadcast_if_small(large), place_of, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("part", F.pmod(F.xxhash64("node", F.lit(5)), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.concat_ws(" ", *place_of, F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
-                     "node", "unit"))
+                     "node", "group", "unit"))
     return (cells.repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(lambda batches: _in_cells(batches, width, k), _FOUND))
 
@@ -148,18 +149,16 @@ def refine(graph: DataFrame, vectors: DataFrame, width: int, k: int) -> DataFram
     links = graph.select(F.col("node").alias("centre"), F.explode("found.id").alias("node"))
     around = links.unionByName(links.select(F.col("node").alias("centre"), F.col("centre").alias("node"))) \
         .unionByName(graph.select(F.col("node").alias("centre"), "node")).distinct()
-    joined = around.join(vectors.select("node", _single("unit")), "node").select("centre", "node", "unit")
+    joined = around.join(vectors.select("node", "group", _single("unit")), "node").select("centre", "node", "group", "unit")
     return (joined.repartitionByRange("centre", "node").sortWithinPartitions("centre", "node")
-            .mapInArrow(lambda batches: _in_windows(batches, width, min(k, 4), 1), _FOUND))
+            .mapInArrow(lambda batches: _in_windows(batches, width, min(k, 4)), _FOUND))
 
 
-def missed_links(vectors: DataFrame, groups: DataFrame, width: int, min_cosine: float) -> int:
-    """Links of a sample of vectors, against all others, that the groups do not hold together."""
-    sample = (vectors.orderBy(F.xxhash64("node", F.lit(3))).limit(AUDITED).select("node", "label", "unit").collect())
-    if not sample:
-        return 0
+def missed_links(vectors: DataFrame, groups: DataFrame, width: int, min_cosine: float, seed: int) -> DataFrame:
+    """Links ``(a, b)`` of a sample of vectors, against all others, that the groups do not hold together."""
+    sample = (vectors.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).select("node", "label", "unit").collect())
     ids, labels = np.array([r[0] for r in sample]), np.array([r[1] for r in sample])
-    units = np.array([list(r[2]) + [0.0] * (width - len(r[2])) for r in sample])
+    units = np.array([list(r[2]) + [0.0] * (width - len(r[2])) for r in sample]).reshape(-1, width)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +171,36 @@ def missed_links(vectors: DataFrame, groups: DataFrame, width: int, min_cosine:
     links = vectors.select("node", "label", "unit").mapInArrow(near, "a long, b long")
     of = groups.select("node", "component")
     return (links.join(of.toDF("a", "ga"), "a", "left").join(of.toDF("b", "gb"), "b", "left")
-            .where("ga is null or gb is null or ga <> gb").count())
+            .where("ga is null or gb is null or ga <> gb").select("a", "b"))
+
+
+def connect_groups(vectors: DataFrame, width: int, min_cosine: float, largest_label: int, k: int = NEIGHBOURS) -> DataFrame:
+    """Groups ``(node, component)`` that near links connect; vectors without any are left out."""
+    groups, turn = vectors.select("node", F.col("node").alias("component")).where("false"), 0
+    while True:
+        members = materialize(vectors.join(groups, "node", "left").select(
+            "label", "node", F.coalesce("component", "node").alias("group"), _single("unit")))
+        graph = materialize(_merge(start_graph(members, width, largest_label, k, turn), k))
+        if turn:  # two linked vectors and a neighbour between them are at most two links' angles apart
+            graph = graph.withColumn("found", F.filter("found", lambda hit: hit["loss"] <= 2 - 2 * min_cosine**2 + _LOOSE)) \
+                .where("size(found) > 0")
+        graph = materialize(_merge(graph.unionByName(refine(graph, members, width, k)), k))
+        links = materialize(graph.select(F.col("node").alias("a"), F.explode("found").alias("hit")).where(
+            F.col("hit.loss") <= 1 - min_cosine + _LOOSE).select("a", F.col("hit.id").alias("b")))
+        found = not links.isEmpty()
+        if found:
+            groups = _joined(groups, links)
+        missed = materialize(missed_links(vectors, groups, width, min_cosine, turn))
+        if not missed.isEmpty():
+            groups = _joined(groups, missed)
+        elif not found:
+            return groups
+        turn += 1
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links connect them."""
+    return materialize(connected_components(groups.toDF("a", "b").unionByName(links)))
 
 
 def settle(members: DataFrame, width: int, min_cosine: float) -> tuple[DataFrame, DataFrame]:
@@ -236,17 +264,7 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> D
     vectors = materialize(classes.select("name", "name.label", "node", "copies",
                                          F.transform("embedding", lambda x: x / F.col("length")).alias("unit")))
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    graph, k = None, NEIGHBOURS
-    for turn in range(MAX_ROUNDS):
-        found = start_graph(vectors, width, largest, k, turn)
-        graph = materialize(_merge(found if graph is None else found.unionByName(graph), k))
-        graph = materialize(_merge(graph.unionByName(refine(graph, vectors, width, k)), k))
-        links = graph.select(F.col("node").alias("a"), F.explode("found").alias("hit")).where(
-            F.col("hit.loss") <= 1 - min_cosine + _LOOSE).select("a", F.col("hit.id").alias("b"))
-        groups = materialize(connected_components(links))
-        if not missed_links(vectors, groups, width, min_cosine):
-            break
-        k *= 2
+    groups = connect_groups(vectors, width, min_cosine, largest)
     counts, links = settle(vectors.join(groups, "node").select("component", "node", "unit", "copies"), width, min_cosine)
     final = (vectors.select("name", "node", "copies").join(counts, "node", "left")
              .join(connected_components(links), "node", "left").where("copies > 1 or component is not null")

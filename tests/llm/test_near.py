@@ -119,12 +119,26 @@ def test_cells_compare_distant_members(spark):
     topic = np.eye(16)[0] + rng.normal(size=(2500, 16)) * np.sqrt(0.05 / 16)
     points = np.concatenate([topic, topic + rng.normal(size=topic.shape) * 0.001])
     units = points / np.linalg.norm(points, axis=1)[:, None]
-    rows = spark.createDataFrame([(0, i, u.tolist()) for i, u in enumerate(units)], "label int, node long, unit array<double>")
+    rows = spark.createDataFrame([(0, i, i, u.tolist()) for i, u in enumerate(units)],
+                                 "label int, node long, group long, unit array<double>")
     found = near_vectors.start_graph(rows, 16, len(units), 2, 0).select("node", F.explode("found.id").alias("id"))
     partners = found.where(F.abs(F.col("id") - F.col("node")) == len(topic)).select("node").distinct()
     assert partners.count() == len(units)
 
 
+def test_full_lists_hide_no_link_between_groups(spark):
+    """Two dense groups linked at their rims only, where every vector has many nearer neighbours."""
+    rng = np.random.default_rng(9)
+    angles = np.concatenate([rng.uniform(0, 0.01, 300), rng.uniform(0.2098, 0.2198, 300)])  # links reach 0.2003
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    linked = (points @ points.T >= near_vectors.MIN_COSINE) & ~np.eye(600, dtype=bool)
+    assert 0 < linked[:300, 300:].sum() < 300
+    rows = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors.near_duplicate_vectors(rows).collect()
+    assert {r.component_id for r in got} == {0}
+    assert all(r.n_links == linked[r.vec_id].sum() for r in got)
+
+
 def test_exact_search(spark, vectors):
     rows = exact_search.quantise(usable_vectors(vectors))
     got = {(r.query_id, r.rank): (r.vec_id, r.score)
