@@ -3,15 +3,16 @@
 The patterns find assigned passwords and tokens, access keys and long hex runs.
 A random field tags each word as the beginning, inside or outside of a secret
 from its shape, its neighbours and its file; what it tags beside the patterns'
-spans is added to them.  It learns from a bounded sample of the texts, with the
-patterns' spans as labels, and so carries over to secrets of similar shape.
+spans is added to them.  It learns from a bounded number of the secrets that the
+patterns find in all texts, and from a sample of other words, and so carries over
+to secrets of similar shape.
 
 Decoding is exact Viterbi.  A word whose emission favours "outside" by more than
 all transitions could make up for is outside on every best path, so only the
 runs between such words need the search.
 
-Null and empty texts have no spans.  Where the sample holds no secret, only the
-patterns are used.
+Null and empty texts have no spans.  Where the patterns find no secret in any text,
+there is nothing to learn from and no other span.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex")
 TAGGED = "tagged"
 
-# The field is fitted on windows of words from at most about this many texts,
+# Words outside of secrets are learned from at most about this many texts.
 TRAINING_TEXTS = 5_000
-# and on at most so many windows with and without secrets.
+# The field is fitted on at most so many windows of words with and without secrets.
 TRAINING_WINDOWS = 3_000
 WINDOW = 15
 
@@ -167,32 +168,39 @@ def _tags(words: Words, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame, max_texts: int = TRAINING_TEXTS, max_windows: int = TRAINING_WINDOWS) -> SecretField | None:
-    """Fit the field on windows of words from a bounded sample of texts; None without any secret in it."""
+    """Fit the field on windows around secrets of all texts and on others of a sample; None without any secret."""
     total = docs.select("doc_id").count()
     part = int((1 << 20) * min(1, max_texts / max(total, 1)))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch], secret: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for _, data, ends in _slices(batch.column(0)):
+            texts = batch.column(0).fill_null("")
+            if secret:
+                texts = texts.filter(pa.array([bool(base_spans(t.as_py())) for t in texts], pa.bool_()))
+            for _, data, ends in _slices(texts):
                 words = read_words(data, ends)
                 tags = _tags(words, data, ends)
-                secret = np.flatnonzero(tags == _BEGIN)
-                # Beside each secret, words spread over the texts stand for what is none.
-                for at in np.concatenate([secret, np.arange(WINDOW, len(tags), 40 * WINDOW)]):
-                    a = max(0, int(at) - WINDOW // 2)
-                    if a + WINDOW <= len(tags):
-                        found = np.column_stack([words.features[a:a + WINDOW], tags[a:a + WINDOW]]).astype(np.int8)
-                        out.append((found.tobytes(), bool((found[:, -1] != _OUTSIDE).any())))
+                rows = np.column_stack([words.features, tags]).astype(np.int8)
+                if len(rows) < WINDOW:  # a short text is followed by empty words
+                    rows = np.concatenate([rows, np.tile(np.int8([0] * len(_SIZES) + [_OUTSIDE]), (WINDOW - len(rows), 1))])
+                # Words spread over the sampled texts stand for what is no secret.
+                for at in np.flatnonzero(tags == _BEGIN) if secret else np.arange(WINDOW, len(tags), 40 * WINDOW):
+                    a = min(max(0, int(at) - WINDOW // 2), len(rows) - WINDOW)
+                    found = rows[a:a + WINDOW]
+                    if secret or (found[:, -1] == _OUTSIDE).all():
+                        out.append(found.tobytes())
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["packed", "secret"])
+                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["packed"])
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1 << 20)) < part).select("text")
-    found = picked.mapInArrow(windows, "packed binary, secret boolean").withColumn("turn", F.xxhash64("packed"))
-    with_secret = found.where("secret").orderBy("turn", "packed").limit(max_windows).select("packed").collect()
-    without = found.where("not secret").orderBy("turn", "packed").limit(max_windows).select("packed").collect()
+    def first(rows: DataFrame, secret: bool) -> list:
+        found = rows.select("text").mapInArrow(lambda batches: windows(batches, secret), "packed binary")
+        return found.orderBy(F.xxhash64("packed"), "packed").limit(max_windows).collect()
+
+    with_secret = first(docs, True)
     if not with_secret:
         return None
+    without = first(docs.where(F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1 << 20)) < part), False)
     packed = b"".join(r[0] for r in with_secret + without)
     rows = np.frombuffer(packed, dtype=np.int8).reshape(-1, WINDOW, len(_SIZES) + 1).astype(np.int64)
     # Words outside of secrets are far more common than in the sample, so windows of them weigh more.
