@@ -26,8 +26,9 @@ from gridstar.llm.word_tokens import PIECES, WORDS, Memory, PieceEncoder, is_pla
 # Context length that a document is measured against.
 TOKEN_LIMIT = 2048
 
-# Documents turned into one output batch.
+# Documents turned into one output batch, which ends early at so many bytes of prefix counts.
 SLICE_ROWS = 500
+SLICE_BYTES = 32 << 20
 
 _END = "</w>"  # marks a token that closes a word in the vocabulary
 
@@ -49,7 +50,7 @@ class PrefixCounter:
         self._sizes = Memory(lambda piece: len(self._encoder.encode_piece(piece)))
         self._word_sizes = Memory(lambda word: len(self._encoder.encode_word(word)))
         self._pieces = Memory(self._piece_counts)
-        self._words = Memory(self._word_counts)
+        self._words = Memory(lambda word: self.counts(word).tobytes() if is_plain(word) else self._word_counts(word))
 
     @classmethod
     def of(cls, definition: bytes) -> PrefixCounter:
@@ -158,7 +159,8 @@ def count_tokens(docs: DataFrame, definition, limit: int = TOKEN_LIMIT, with_pre
     ``definition`` is a broadcast of the tokenizer's file.  ``fitting_chars`` is the length
     of the longest prefix of at most ``limit`` tokens.  With ``with_prefixes`` a column
     ``prefix_tokens`` holds the count of every prefix, one per character, as unsigned
-    32-bit little-endian integers.
+    32-bit little-endian integers, and the other counts are read from it; the encoding of
+    the whole text checks them.
     """
     schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long"
     if with_prefixes:
@@ -167,24 +169,33 @@ def count_tokens(docs: DataFrame, definition, limit: int = TOKEN_LIMIT, with_pre
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter.of(definition.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                rows = []
-                for text in part.column(1):
-                    text = text.as_py() or ""
-                    total, fitting = counter.total_and_fit(text, limit)
-                    rows.append((len(text.encode("utf-8")), total, total > limit, fitting,
-                                 counter.counts(text).astype("<u4").tobytes() if with_prefixes else None))
+            start, held, rows = 0, 0, []
+            for at, text in enumerate(batch.column(1), 1):
+                text, packed = text.as_py() or "", None
+                total, fitting = counter.total_and_fit(text, limit)
+                if with_prefixes:
+                    counts = counter.counts(text)
+                    whole, fits = int(counts[-1]) if text else 0, np.flatnonzero(counts <= limit)
+                    if whole != total:
+                        raise ValueError(f"prefixes count {whole} tokens where the whole text has {total}")
+                    total, fitting = whole, int(fits[-1]) + 1 if len(fits) else 0
+                    packed = counts.astype("<u4").tobytes()
+                    held += len(packed)
+                rows.append((len(text.encode("utf-8")), total, total > limit, fitting, packed))
+                if at < batch.num_rows and len(rows) < SLICE_ROWS and held < SLICE_BYTES:
+                    continue
+                part = batch.slice(start, len(rows))
                 columns = list(zip(*rows))[:5 if with_prefixes else 4]
                 types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
                     names=[f.split()[0] for f in schema.split(", ")])
+                start, held, rows = at, 0, []
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(run, schema)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of every document of ``folder`` for the lower-case word vocabulary."""
+    """Token counts of every document of ``folder`` and of each prefix, for the lower-case word vocabulary."""
     definition = share_file(spark, vocabulary_path("word_bpe_49k.json"))
-    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), definition)
+    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), definition, with_prefixes=True)

@@ -73,8 +73,8 @@ class PieceEncoder:
         self.library.no_padding()
         self.model = json.loads(definition)["model"]
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        # How the vocabulary writes each character outside ASCII: one sign per byte.
-        self.spelling = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x100)}
+        # How the vocabulary writes control characters and those outside ASCII: one sign per byte.
+        self.spelling = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in (*range(32), 127, *range(0xA1, 0x100))}
         self._pieces = Memory(lambda piece: array("I", self.encode_piece(piece)).tobytes())
         self._words = Memory(lambda word: array("I", self.encode_word(word)).tobytes())
         probe = "It's ONE\n two,  3é\t(x) ÀÖØöøÿß 'LL we'Re 42 ~!@#$%^&*()_+ \"a\""

@@ -49,6 +49,20 @@ def test_document_counts(spark, library, odd_docs, no_docs):
     assert token_counts.count_tokens(no_docs, definition).count() == 0
 
 
+def test_control_characters_count_as_in_the_library(library):
+    counter = token_counts.PrefixCounter.of(read(WORDS))
+    for text in map("a{0}b {0}{0}x".format, map(chr, (*range(32), 127))):
+        assert counter.counts(text).tolist() == [len(ids(library, text[:k])) for k in range(1, len(text) + 1)]
+
+
+def test_the_documents_job_stores_every_prefix(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    lengths = {r.doc_id: len(r.text or "") for r in odd_docs.collect()}
+    for r in token_counts.document_token_counts(spark, str(tmp_path)).collect():
+        counts = np.frombuffer(r.prefix_tokens, dtype="<u4")
+        assert len(counts) == lengths[r.doc_id] and r.n_tokens == (counts[-1] if len(counts) else 0)
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, range_coder.MAX_ID), max_size=60), st.integers(1, 9), st.integers(1, 5))
 def test_range_coder_round_trip(values, repeats, block):
