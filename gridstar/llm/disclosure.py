@@ -1,17 +1,18 @@
 """Personal data in texts, and terms that give it away, found with SQL functions only.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers.  Each distinct one is a protected entity.  Words seen next to an
-entity are then weighed over the whole corpus: a word that hardly occurs
+numbers.  Each distinct one is a protected entity.  Words of the documents that
+name an entity are then weighed over the whole corpus: a word that hardly occurs
 without one certain entity discloses it, and its occurrences are marked too.
 
 How much a word discloses is the share of the word's documents that name the
-entity.  A pair only counts when its surroundings vary: the effective number of
-surroundings, the inverse of their collision probability, must reach a minimum.
-Thousands of near copies of one text thus count as about one.
+entity, wherever both stand.  A pair only counts when its documents vary: their
+effective number, the inverse of the probability that two of them share the least
+hash of their word triples, must reach a minimum.  Thousands of near copies of one
+text thus count as about one.
 
-Null and empty texts have no spans.  Every row gets a result of its own;
-documents that share an id share the marked terms.
+Null and empty texts have no spans.  Every row gets a result of its own, whatever
+its id.
 """
 
 from __future__ import annotations
@@ -24,10 +25,8 @@ from gridstar.session import materialize
 
 # A word discloses an entity when at least this share of its documents name the entity,
 MIN_DISCLOSURE = 0.9
-# in at least so many surroundings that differ.
-MIN_SURROUNDINGS = 3.0
-# Characters on either side of an entity where words are taken to belong to it.
-REACH = 60
+# in at least so many documents that differ.
+MIN_DOCUMENTS = 3.0
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -80,49 +79,63 @@ def entity_spans(text: Column) -> Column:
         found(F.contains(text, F.lit("+")), _PHONE, "phone", lambda v: F.length(_digits(v)).between(9, 15))))
 
 
-def disclosing_terms(docs: DataFrame, spans: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
-                     min_surroundings: float = MIN_SURROUNDINGS) -> DataFrame:
-    """Words that give away an entity: ``(term, entity, disclosure, surroundings)``.
+def _words(text: Column) -> Column:
+    """The text's words in order, in lower case; single letters and pairs are left out."""
+    return F.filter(F.split(F.lower(text), _LETTERS), lambda w: F.length(w) > 2)
 
-    ``docs(doc_id, text)`` is the corpus and ``spans(doc_id, text, spans)`` its rows with entities.
+
+def _likeness(words: Column) -> Column:
+    """Least hash of a document's word triples: equal in near copies, hardly ever in others."""
+    return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+                                   lambda i: F.xxhash64(F.slice(words, i, 3))))
+
+
+def disclosing_terms(marked: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
+                     min_documents: float = MIN_DOCUMENTS) -> DataFrame:
+    """Words that give away an entity: ``(term, entity, disclosure, documents)``.
+
+    ``marked(text, entities)`` is the corpus with each text's entities.  Documents are counted per
+    word before anything is joined, so both sides of that join hold a word once for each entity.
     """
-    seen = spans.select("doc_id", "text", F.explode("spans").alias("span"))
-    before = F.substring("text", F.greatest(F.col("span.start") - REACH, F.lit(0)) + 1,
-                         F.least(F.col("span.start"), F.lit(REACH)))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(REACH))
-    sides = seen.select("doc_id", F.xxhash64("span.value").alias("entity"),
-                        F.split(F.lower(before), _LETTERS).alias("left"), F.split(F.lower(after), _LETTERS).alias("right"))
-    near = sides.select("doc_id", "entity", F.xxhash64(F.slice("left", -3, 3), F.slice("right", 1, 3)).alias("around"),
-                        F.explode(F.array_distinct(F.concat("left", "right"))).alias("term")).where("length(term) > 2")
-    pairs = (near.groupBy("term", "entity", "around").agg(F.count("*").alias("n"))
-             .groupBy("term", "entity").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-             .withColumn("surroundings", F.col("n") * F.col("n") / F.col("squares"))
-             .where(F.col("surroundings") >= min_surroundings))
-    together = (near.join(broadcast_if_small(pairs := materialize(pairs)), ["term", "entity"])
-                .groupBy("term", "entity", "surroundings").agg(F.countDistinct("doc_id").alias("both")))
-    anywhere = (_words(docs).join(broadcast_if_small(pairs.select("term").distinct()), "term")
-                .groupBy("term").agg(F.count("*").alias("all")))
-    return (together.join(anywhere, "term").withColumn("disclosure", F.least(F.lit(1.0), F.col("both") / F.col("all")))
-            .where(F.col("disclosure") >= min_disclosure).select("term", "entity", "disclosure", "surroundings"))
-
-
-def _words(docs: DataFrame) -> DataFrame:
-    """Each document's distinct words."""
-    return docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), _LETTERS))).alias("term"))
+    # Words within an entity are part of it, not terms beside it.
+    beside = F.aggregate("entities", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(" ")))
+    seen = materialize(marked.where("size(entities) > 0").select(
+        F.array_distinct(F.transform("entities", lambda s: F.xxhash64(s["value"]))).alias("entities"),
+        _words(beside).alias("words")).select("entities", _likeness(F.col("words")).alias("likeness"),
+                                              F.array_distinct("words").alias("terms")))
+    # Only an entity whose documents differ enough can have a term whose documents do.
+    recurring = materialize(seen.select(F.explode("entities").alias("entity"), "likeness").distinct()
+                            .groupBy("entity").count().where(F.col("count") >= min_documents).select("entity"))
+    together = (seen.select(F.explode("entities").alias("entity"), "likeness", "terms")
+                .join(broadcast_if_small(recurring), "entity").select("entity", "likeness", F.explode("terms").alias("term")))
+    pairs = materialize(together.groupBy("term", "entity", "likeness").agg(F.count("*").alias("n"))
+                        .groupBy("term", "entity").agg(F.sum("n").alias("both"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+                        .withColumn("documents", F.col("both") * F.col("both") / F.col("squares"))
+                        .where(F.col("documents") >= min_documents))
+    if pairs.isEmpty():
+        anywhere = pairs.select("term", F.lit(1).alias("all"))
+    else:
+        most = pairs.agg(F.max("both")).first()[0] / min_disclosure
+        anywhere = (marked.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+                    .groupBy("term").agg(F.count("*").alias("all")).where(F.col("all") <= most))
+    return (pairs.join(anywhere, "term").withColumn("disclosure", F.col("both") / F.col("all"))
+            .where(F.col("disclosure") >= min_disclosure).select("term", "entity", "disclosure", "documents"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, entities, terms)``: spans of personal data and of words that disclose it."""
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     marked = docs.withColumn("entities", entity_spans(F.col("text")))
-    with_entities = marked.where("size(entities) > 0").select("doc_id", "text", F.col("entities").alias("spans"))
-    terms = materialize(disclosing_terms(docs, with_entities).select("term").distinct())
-    by_doc = materialize(_words(docs).join(broadcast_if_small(terms), "term")
-                         .groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("own")))
+    terms = materialize(disclosing_terms(marked).select("term").distinct())
+    # Texts go by two hashes, so that rows without an id, or with a repeated one, get their own terms.
+    name = F.struct(F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
+    by_text = materialize(docs.select(name.alias("name"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+                          .join(broadcast_if_small(terms), "term")
+                          .groupBy("name").agg(F.array_sort(F.collect_set("term")).alias("own")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("own", "|"), F.lit(r")(?!\p{L})"))
     apart = F.filter(_spans(F.col("text"), pattern, TERM, len(KINDS)), lambda t: ~F.exists(
         "entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
-    return (marked.join(broadcast_if_small(by_doc, 200_000), "doc_id", "left")
+    return (marked.withColumn("name", name).join(broadcast_if_small(by_text, 200_000), "name", "left")
             .select("doc_id", "text", "entities",
                     F.when(F.col("own").isNull(), F.array().cast(_NO_SPANS)).otherwise(apart).alias("terms")))
 
