@@ -8,12 +8,14 @@ searched in full, so the result is exact.
 Components are scaled and rounded down to whole numbers, which keeps scores free
 of rounding.  Vectors that are null, empty or hold null or non-finite components
 take no part; shorter vectors count as ending in zeros.  Ties go to the smaller
-id, and rows that repeat an id are searched as rows of their own.
+id.  A query row that repeats another's id and vector is searched once; one with
+another vector under the same id has its own best matches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,9 @@ def top_k(rows: DataFrame, is_query, k: int = K) -> DataFrame:
     cell_of = np.array([r[0] for r in summary])
     size, radius = np.array([r[1] for r in summary]), np.array([r[2] for r in summary])
     centre = pivots[cell_of]
+    # A query's own rows may be among the counted ones, hence as many more.
+    own_rows = placed.where(is_query).groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
+    counted = k + own_rows
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block of queries to the cells that its queries need, with a score each must reach."""
@@ -69,10 +74,9 @@ def top_k(rows: DataFrame, is_query, k: int = K) -> DataFrame:
                 middle = vectors @ centre.T
                 slack = np.linalg.norm(vectors, axis=1)[:, None] * radius * (1 + 1e-9) + 1e-6
                 order = np.argsort(slack - middle, axis=1)
-                # The query itself may be among the counted rows, hence one more.
-                enough = (np.cumsum(size[order], axis=1) >= k + 1).argmax(1)
+                enough = (np.cumsum(size[order], axis=1) >= counted).argmax(1)
                 lowest = np.take_along_axis(middle - slack, order, 1)[np.arange(len(ids)), enough]
-                least = np.where(size.sum() >= k + 1, lowest, -np.inf)
+                least = np.where(size.sum() >= counted, lowest, -np.inf)
                 needed = middle + slack >= least[:, None]
                 out = [(int(cell_of[c]), ids[n].tobytes(), vectors[n].tobytes(), least[n].tobytes())
                        for c in range(len(size)) if (n := needed[:, c]).any()]
@@ -88,22 +92,24 @@ def top_k(rows: DataFrame, is_query, k: int = K) -> DataFrame:
                 scores = _scores(queries, vectors)
                 own = query_ids[:, None] == ids
                 wanted = (scores >= np.frombuffer(row["least"])[:, None]) & ~own
-                out_query, out_found = [], []
+                out_query, out_name, out_found = [], [], []
                 for q in np.flatnonzero(wanted.any(1)):
                     at = np.flatnonzero(wanted[q])
                     at = at[np.lexsort((ids[at], -scores[q, at]))[:k]]
                     out_query.append(query_ids[q])
+                    out_name.append(md5(queries[q].tobytes()).digest())
                     out_found.append([{"loss": -int(s), "vec_id": int(v)} for s, v in zip(scores[q, at], ids[at])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_query, pa.int64()), pa.array(out_found, found_type)], names=["query_id", "found"])
+                    [pa.array(out_query, pa.int64()), pa.array(out_name, pa.binary()), pa.array(out_found, found_type)],
+                    names=["query_id", "name", "found"])
 
     found_type = pa.list_(pa.struct([("loss", pa.int64()), ("vec_id", pa.int64())]))
     data = pack_blocks(placed, width, "cell")
-    queries = pack_blocks(placed.where(is_query), width, "cell", QUERIES_PER_BLOCK).mapInArrow(
+    queries = pack_blocks(placed.where(is_query).dropDuplicates(["vec_id", "embedding"]), width, "cell", QUERIES_PER_BLOCK).mapInArrow(
         route, "cell int, query_ids binary, queries binary, least binary")
     found = data.join(queries, "cell").select("ids", "vectors", "query_ids", "queries", "least").mapInArrow(
-        search, "query_id long, found array<struct<loss:long,vec_id:long>>")
-    best = found.groupBy("query_id").agg(
+        search, "query_id long, name binary, found array<struct<loss:long,vec_id:long>>")
+    best = found.groupBy("query_id", "name").agg(
         F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
     return best.select("query_id", F.posexplode("found").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score"))

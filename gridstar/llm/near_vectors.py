@@ -11,7 +11,9 @@ compared as a whole, in blocks, which settles every link and its count exactly.
 Only vectors with equal labels are compared.  Vectors that are null, empty, zero
 or hold null or non-finite components, and those without a label, link with
 nothing.  Identical vectors are one class from the start.  Shorter vectors count
-as ending in zeros.  Rows without an id stand alone.
+as ending in zeros.  Rows without an id stand alone.  Rows that repeat an id are
+vectors of their own, each with its own links.  Without any usable vector, all rows
+stand alone.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstar.llm.components import connected_components
-from gridstar.llm.vectors import dimensions, map_matrix, matrix, pack_blocks, unpack, usable_vectors
+from gridstar.llm.vectors import dimensions, is_usable, map_matrix, matrix, pack_blocks, unpack, usable_vectors
 from gridstar.operators.sizing import broadcast_if_small
 from gridstar.session import materialize
 
@@ -257,25 +259,42 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> D
     """Links per row of ``(vec_id, embedding, label)``, its component, and whether it stands for it."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     known = usable_vectors(rows).where("label is not null").withColumn("length", length).where("length > 0") \
-        .withColumn("name", F.struct("label", F.xxhash64("embedding").alias("a"), F.xxhash64("embedding", F.lit(1)).alias("b")))
+        .withColumn("name", _name(F.col("label"), F.col("embedding")))
     width = dimensions(known)
-    classes = known.groupBy("name").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"),
+    ids = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(
+        is_usable(), _name(F.col("label"), F.col("embedding").cast("array<double>"))).alias("name"))
+    if not width:
+        return _stated(ids.select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component")))
+    classes = known.groupBy("name").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"),
                                         F.first("embedding").alias("embedding"), F.first("length").alias("length"))
-    vectors = materialize(classes.select("name", "name.label", "node", "copies",
-                                         F.transform("embedding", lambda x: x / F.col("length")).alias("unit")))
+    # Vectors that share a repeated id are told apart by numbers beyond all ids.
+    turn = F.row_number().over(Window.partitionBy("least").orderBy("name"))
+    node = F.when(turn == 1, F.col("least")).otherwise(F.xxhash64("name").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    vectors = materialize(classes.withColumn("node", node).select(
+        "name", "name.label", "node", "least", "copies",
+        F.transform("embedding", lambda x: x / F.col("length")).alias("unit")))
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    groups = connect_groups(vectors, width, min_cosine, largest)
+    groups = connect_groups(vectors.drop("least"), width, min_cosine, largest)
     counts, links = settle(vectors.join(groups, "node").select("component", "node", "unit", "copies"), width, min_cosine)
-    final = (vectors.select("name", "node", "copies").join(counts, "node", "left")
-             .join(connected_components(links), "node", "left").where("copies > 1 or component is not null")
-             .select("name", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component")))
-    linked = known.select("vec_id", "name").distinct().join(broadcast_if_small(final), "name").drop("name")
-    ids = rows.select(F.col("vec_id").cast("long").alias("vec_id"))
+    final = materialize(vectors.select("name", "node", "least", "copies").join(counts, "node", "left")
+                        .join(connected_components(links), "node", "left").where("copies > 1 or component is not null")
+                        .select("name", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "least",
+                                F.coalesce("component", "node").alias("component")))
+    smallest = final.groupBy("component").agg(F.min("least").alias("smallest"))
+    final = final.join(broadcast_if_small(smallest), "component").select("name", "n_links", F.col("smallest").alias("component"))
+    return _stated(ids.join(broadcast_if_small(final), "name", "left"))
+
+
+def _name(label: Column, embedding: Column) -> Column:
+    """Two hashes and the label, the same for equal vectors only."""
+    return F.struct(label.alias("label"), F.xxhash64(embedding).alias("a"), F.xxhash64(embedding, F.lit(1)).alias("b"))
+
+
+def _stated(found: DataFrame) -> DataFrame:
+    """Links, component and standing of rows ``(vec_id, n_links, component)``; those without a component stand alone."""
     component = F.coalesce("component", "vec_id")
-    return ids.join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                        component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

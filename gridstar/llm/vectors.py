@@ -6,17 +6,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows packed together; a block of 64 floats a row takes half a megabyte.
 BLOCK_ROWS = 1024
 
 
+def is_usable() -> Column:
+    """True where ``vec_id`` and ``embedding`` are complete and finite."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """Rows of ``(vec_id, embedding, label)`` whose id and vector are complete and finite, as doubles."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
+    return rows.where(is_usable()).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"),
         F.col("label") if "label" in rows.columns else F.lit(None).cast("int").alias("label"))
 

@@ -113,6 +113,33 @@ def test_near_duplicate_vectors(vectors):
         assert r.component_id == expected.get(r.vec_id) and r.kept == (r.vec_id == r.component_id or r.vec_id is None)
 
 
+VECTORS = "vec_id long, embedding array<float>, label int, component long, least long, name string"
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, [None, 1.0]), (2, []), (None, [1.0, 0.0])]])
+def test_tables_without_usable_vectors(spark, rows):
+    table = spark.createDataFrame([(i, v, 1, 0, 0, "x") for i, v in rows], VECTORS)
+    got = near_vectors.near_duplicate_vectors(table).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == sorted(
+        (i or 0, 0, i or 0, True) for i, _ in rows)
+    assert exact_search.top_k(exact_search.quantise(usable_vectors(table)), F.lit(True)).count() == 0
+
+
+def test_vectors_that_share_an_id(spark):
+    """Each row has its own links, and a query its own matches, each once."""
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [1.0, 0.01]), (8, [0.01, 1.0]), (9, [1.0, 1.0]), (9, [1.0, 1.0]),
+            (5, [-1.0, 0.0]), (11, [None, 1.0, 1.0])]
+    table = spark.createDataFrame([(i, v, 1, 0, 0, "x") for i, v in rows], VECTORS).repartition(3)
+    got = near_vectors.near_duplicate_vectors(table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == [
+        (5, 0, 5, True), (5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (8, 1, 5, False),
+        (9, 1, 9, True), (9, 1, 9, True), (11, 0, 11, True)]
+    found = exact_search.top_k(exact_search.quantise(usable_vectors(table)), F.col("vec_id").isin(5, 9), k=2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == sorted(
+        [(5, 1, 7, 4096), (5, 2, 9, 4096), (5, 1, 8, 4096), (5, 2, 9, 4096), (5, 1, 8, 0), (5, 2, 7, -4096),
+         (9, 1, 5, 4096), (9, 2, 5, 4096)])
+
+
 def test_cells_compare_distant_members(spark):
     """A dense topic falls into few cells; partners there have ids far apart."""
     rng = np.random.default_rng(8)
