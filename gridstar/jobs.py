@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstar.plans import (calendar, conform, customers, history, incidents, increments, landing, losses, places,
-                            quality, readings, star)
+from gridstar.plans import (append_runs, bulk_load, calendar, conform, customers, history, incidents, increments, landed_star,
+                            landing, losses, places, quality, readings, star)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_person_names": customers.clean_person_names,
@@ -35,6 +35,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ingest_csv_folder": landing.ingest_csv_folder,
     "conform_landed_files": landing.conform_landed_files,
     "csv_file_profile": landing.csv_file_profile,
+    "csv_folder_to_star": landed_star.csv_folder_to_star,
+    "bulk_load_landed_files": bulk_load.bulk_load_landed_files,
+    "append_batch_folders": append_runs.append_batch_folders,
     "monthly_losses_by_state": losses.monthly_losses_by_state,
     "losses_by_place_month": losses.losses_by_place_month,
     "dimension_snapshot_changes": history.dimension_snapshot_changes,
