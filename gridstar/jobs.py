@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstar.plans import (append_runs, bulk_load, calendar, conform, customers, history, incidents, increments, landed_star,
-                            landing, losses, places, quality, readings, star)
+                            landing, losses, places, quality, readings, rekeying, star)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_person_names": customers.clean_person_names,
@@ -71,6 +71,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incremental_load_readings": increments.incremental_load_readings,
     "merge_reading_corrections": increments.merge_reading_corrections,
     "extend_location_dim_batches": places.extend_location_dim_batches,
+    "publish_location_dimension": places.publish_location_dimension,
+    "merge_duplicate_places": rekeying.merge_duplicate_places,
+    "migrate_legacy_location_keys": rekeying.migrate_legacy_location_keys,
     "approx_distinct_customers_by_place": readings.approx_distinct_customers_by_place,
     "approx_repair_time_quantiles": incidents.approx_repair_time_quantiles,
     "approx_consumption_quantiles_by_class": readings.approx_consumption_quantiles_by_class,

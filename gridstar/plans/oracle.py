@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridstar.plans import conform, customers, incidents, losses, places, quality, readings
+from gridstar.plans import conform, customers, incidents, losses, places, quality, readings, rekeying
 
 ORACLE_SQL = {
     "consumption_by_customer_month": readings.CONSUMPTION_BY_CUSTOMER_MONTH_SQL,
@@ -45,4 +45,6 @@ ORACLE_SQL = {
     "state_code_anomalies": quality.STATE_CODE_ANOMALIES_SQL,
     "city_spelling_variants": quality.CITY_SPELLING_VARIANTS_SQL,
     "conform_losses": conform.CONFORM_LOSSES_SQL,
+    "publish_location_dimension": places.PUBLISH_LOCATION_DIMENSION_SQL,
+    "migrate_legacy_location_keys": rekeying.MIGRATE_LEGACY_LOCATION_KEYS_SQL,
 }

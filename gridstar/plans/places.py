@@ -7,7 +7,7 @@ key and the legacy key texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.functions import sql_text as S
@@ -33,9 +33,10 @@ from gridstar.plans.conform import (
     key_customers,
 )
 from gridstar.plans.incidents import placed_incidents
-from gridstar.session import job_dir
+from gridstar.session import job_dir, materialize
 from gridstar.sources import tables
-from gridstar.sources.snapshots import write_snapshot
+from gridstar.sources.sinks import write_parquet
+from gridstar.sources.snapshots import write_snapshot, write_snapshots
 
 
 def normalize_place_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,9 +135,8 @@ def extend_location_dim_batches(spark: SparkSession, source_dir: str) -> DataFra
     Within and across batches new members are numbered in (batch, first
     appearance) order, which is what applying the batches one after another
     gives, since every batch numbers after the maxima the previous one left.
-    So all batches are merged in one job and the result is written as one
-    snapshot partitioned by ``lote``; the dimension as batch b left it is the
-    rows with ``lote <= b``.
+    So all batches are merged in one job, and one more writes a snapshot for each:
+    version b holds the dimension as batch b left it.
     """
     incidents = tables.ocorrencias(spark, source_dir)
     months = incidents.select(year_month(utc_date("recebido_em")).alias("_m")).distinct()
@@ -147,8 +147,35 @@ def extend_location_dim_batches(spark: SparkSession, source_dir: str) -> DataFra
         incident_arrivals(tagged, F.col("_lote").cast("int"))
     ).groupBy("cidade", "estado").agg(F.min("ordem").alias("ordem"))
     merged, _ = extend_dim(tables.dim_localidade(spark, source_dir), arrivals, batch_col="lote")
-    root = f"{job_dir(spark, 'extend_location_dim_batches')}/dim_localidade"
-    return write_snapshot(merged, root, partition_by=("lote",)).select(*DIM_COLUMNS, F.col("lote").cast("int"))
+    out = job_dir(spark, "extend_location_dim_batches")
+    merged = write_parquet(merged.select(*DIM_COLUMNS, F.col("lote").cast("int")), f"{out}/lotes")
+    write_snapshots(merged, f"{out}/dim_localidade", n_months + 1, first="lote")
+    return merged
+
+
+def csv_record(columns: tuple[str, ...]) -> Column:
+    """A row as CSV text; only fields that hold a comma, a quote or a line break are quoted."""
+    def written(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+                      ).otherwise(text)
+
+    return F.concat_ws(",", *(written(c) for c in columns))
+
+
+def publish_location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the extended dimension as CSV text sorted as a whole, with one header; returns its records.
+
+    Each part file holds a range of the order, so the files read by name give the whole text.
+    """
+    out = job_dir(spark, "publish_location_dimension")
+    dim = extended_dimension(tables.dim_localidade(spark, source_dir),
+                             incident_arrivals(tables.ocorrencias(spark, source_dir)), f"{out}/dim_localidade")
+    rows, _ = number_rows(dim, ["estado", "cidade"], name="linha", start=2)
+    header = spark.createDataFrame([(1, ",".join(DIM_COLUMNS))], "linha long, texto string")
+    text = materialize(header.unionByName(rows.select("linha", csv_record(DIM_COLUMNS).alias("texto"))))
+    text.repartitionByRange("linha").sortWithinPartitions("linha").select("texto").write.text(f"{out}/texto")
+    return text
 
 
 def incidents_at_new_places(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,3 +283,12 @@ INCIDENTS_AT_NEW_PLACES_SQL = (
     f"count(DISTINCT cidade) FILTER (WHERE novo) AS lugares_novos, "
     f"NOT EXISTS (SELECT 1 FROM ({_STORED}) s WHERE s.estado = f.estado) AS estado_novo FROM f GROUP BY estado"
 )
+
+PUBLISH_LOCATION_DIMENSION_SQL = (
+    f"WITH d AS ({EXTEND_LOCATION_DIM_SQL}), f AS (SELECT estado, cidade, concat_ws(',', "
+    + ", ".join(f"CASE WHEN regexp_matches({c}, '[,\"\\r\\n]') THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
+                for c in ("cidade", "estado"))
+    + ", id_cidade, id_estado, id_cidade_estado) AS texto FROM d) "
+    "SELECT 1 AS linha, 'cidade,estado,id_cidade,id_estado,id_cidade_estado' AS texto UNION ALL "
+    "SELECT 1 + row_number() OVER (ORDER BY estado, cidade), texto FROM f"
+)
