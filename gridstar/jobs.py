@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstar.plans import (append_runs, bulk_load, calendar, conform, customers, history, incidents, increments, landed_star,
-                            landing, losses, places, quality, readings, rekeying, star)
+from gridstar.plans import (append_runs, bulk_load, calendar, conform, customers, deliveries, history, incidents, increments,
+                            landed_star, landing, losses, places, quality, readings, rekeying, star)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_person_names": customers.clean_person_names,
@@ -80,6 +80,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "export_cleaned_csv": star.export_cleaned_csv,
     "export_dimension_legacy_keys": places.export_dimension_legacy_keys,
     "check_primary_keys": quality.check_primary_keys,
+    "check_keys_by_delivery": deliveries.check_keys_by_delivery,
     "check_reading_customer_fk": quality.check_reading_customer_fk,
     "check_column_types": quality.check_column_types,
     "quarantine_bad_readings": readings.quarantine_bad_readings,

@@ -23,7 +23,13 @@ def dimension_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFram
     earlier = later.join(broadcast_if_small(following), "versao").select(
         F.col("seguinte").alias("versao"), "cidade", "estado", *(F.col(k).alias(f"{k}_antes") for k in KEYS))
     known_states = earlier.select("versao", "estado").distinct().withColumn("_conhecido", F.lit(True))
-    both = later.join(earlier, ["versao", "cidade", "estado"], "full").join(known_states, ["versao", "estado"], "left")
+    # Null-safe, as a place without a name is still the same place.
+    place = ("cidade", "estado")
+    named = [df.withColumns({f"_{c}": F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in place}) for df in (later, earlier)]
+    both = (named[0].join(named[1].withColumnsRenamed({c: f"{c}_antes" for c in place}),
+                          ["versao", "_cidade", "_estado"], "full")
+            .withColumns({c: F.coalesce(c, f"{c}_antes") for c in place})
+            .join(known_states, ["versao", "estado"], "left"))
     same = F.lit(True)
     for k in KEYS:
         same = same & (F.col(k) == F.col(f"{k}_antes"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridstar.plans import conform, customers, incidents, losses, places, quality, readings, rekeying
+from gridstar.plans import conform, customers, deliveries, incidents, losses, places, quality, readings, rekeying
 
 ORACLE_SQL = {
     "consumption_by_customer_month": readings.CONSUMPTION_BY_CUSTOMER_MONTH_SQL,
@@ -44,6 +44,7 @@ ORACLE_SQL = {
     "profile_columns": quality.PROFILE_COLUMNS_SQL,
     "state_code_anomalies": quality.STATE_CODE_ANOMALIES_SQL,
     "city_spelling_variants": quality.CITY_SPELLING_VARIANTS_SQL,
+    "check_keys_by_delivery": deliveries.CHECK_KEYS_BY_DELIVERY_SQL,
     "conform_losses": conform.CONFORM_LOSSES_SQL,
     "publish_location_dimension": places.PUBLISH_LOCATION_DIMENSION_SQL,
     "migrate_legacy_location_keys": rekeying.MIGRATE_LEGACY_LOCATION_KEYS_SQL,

@@ -52,7 +52,7 @@ def check_reading_customer_fk(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def cleaned_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Raw tables after the conform jobs' cleaning, the raw date text kept beside."""
+    """Raw tables after the conform jobs' cleaning, the raw row kept beside as ``_bruto``."""
     cleaners = {
         "clientes": customer_columns, "ocorrencias_tecnicas": incident_columns,
         "perdas_energia": loss_columns, "medicoes_energia": reading_columns,
@@ -60,7 +60,7 @@ def cleaned_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     out = {}
     for t in tables.DATASETS:
         distinct = drop_exact_duplicates(tables.read_table(spark, source_dir, t))
-        out[t] = cleaners[t](distinct.withColumn("_data_bruta", F.col(DATE_COLUMNS[t])))
+        out[t] = cleaners[t](distinct.withColumn("_bruto", F.struct(*distinct.columns)))
     return out
 
 

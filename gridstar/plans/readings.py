@@ -17,7 +17,7 @@ from gridstar.functions.dates import months_between_labels, parse_date_text, utc
 from gridstar.functions.text import normalize_city, normalize_kind, normalize_state
 from gridstar.operators.dedup import drop_exact_duplicates, latest_per_key
 from gridstar.operators.ranking import top_k_per_group
-from gridstar.operators.sizing import broadcast_if_small
+from gridstar.operators.skew import join_lookup
 from gridstar.plans.conform import READING_COLUMNS, clean_readings
 from gridstar.session import job_dir, materialize
 from gridstar.sources import tables
@@ -232,14 +232,14 @@ def bad_reading_reasons(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
     'cliente': customer id not in the register; 'data': unreadable date;
     'consumo': null, negative or too large for decimal(15,2); 'chave': reading
-    id held by another row.  Reason lookups are computed on distinct ids, so
-    the readings are joined only to small flag tables.
+    id held by another row.  Reason lookups are computed on distinct ids, and
+    ``rows`` are stored ones, so that a hot customer's readings stay in place.
     """
     ids = rows.where(F.col("id_cliente").isNotNull()).select("id_cliente").distinct()
     orphan = ids.join(customers.select("id_cliente").distinct(), "id_cliente", "left_anti").withColumn("_orfao", F.lit(True))
     repeated = (rows.groupBy("id_medicao").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
                 .select("id_medicao", F.lit(True).alias("_repetido")))
-    tagged = rows.join(broadcast_if_small(orphan), "id_cliente", "left").join(repeated, "id_medicao", "left")
+    tagged = join_lookup(rows, materialize(orphan), "id_cliente").join(repeated, "id_medicao", "left")
     consumo_bad = (F.col("consumo_kwh").isNull() | (F.col("consumo_kwh") < 0)
                    | F.col("consumo_kwh").try_cast("decimal(15,2)").isNull())
     reasons = F.array(
@@ -254,7 +254,7 @@ def bad_reading_reasons(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split readings into a loadable table and a quarantine with reasons; return the quarantine."""
     out = job_dir(spark, "quarantine_bad_readings")
-    rows = drop_exact_duplicates(tables.medicoes(spark, source_dir))
+    rows = materialize(drop_exact_duplicates(tables.medicoes(spark, source_dir)))
     tagged = materialize(bad_reading_reasons(rows, tables.clientes(spark, source_dir)))
     good = tagged.where(F.size("motivos") == 0).withColumn("data_medicao", parse_date_text("data_medicao"))
     write_parquet(good.select(*READING_COLUMNS), f"{out}/medicoes_energia")
@@ -277,9 +277,10 @@ def consumption_outlier_readings(spark: SparkSession, source_dir: str, ratio: fl
     times it by at least 1 kWh ('acima_da_mediana'), or when it does not fit
     decimal(15,2) ('fora_do_tipo').
     """
-    cur = usable_readings(tables.medicoes(spark, source_dir)).select("id_medicao", "id_cliente", "data", "consumo_kwh")
-    medians = cur.groupBy("id_cliente").agg(F.percentile_approx("consumo_kwh", 0.5, 10000).alias("mediana"))
-    joined = cur.join(broadcast_if_small(medians), "id_cliente")
+    cur = materialize(usable_readings(tables.medicoes(spark, source_dir)).select(
+        "id_medicao", "id_cliente", "data", "consumo_kwh"))
+    medians = materialize(cur.groupBy("id_cliente").agg(F.percentile_approx("consumo_kwh", 0.5, 10000).alias("mediana")))
+    joined = join_lookup(cur, medians, "id_cliente")
     c, m = F.col("consumo_kwh"), F.col("mediana")
     above = (m > 0) & (c > m * ratio) & (c - m >= 1)
     too_big = c.try_cast("decimal(15,2)").isNull()

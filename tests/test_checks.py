@@ -25,11 +25,14 @@ def test_duplicate_and_null_keys(spark):
 
 def test_column_types(spark):
     df = spark.createDataFrame(
-        [(1, 2.345, "x" * 101, None, None), (2, 123456789.1, "ok", "2024-02-31", None), (3, None, None, None, None)],
-        "id long, tempo_reparo_h double, cidade string, _data_bruta string, data date",
+        [(1, 2.345, "X" * 101, None, (2.345, " " + "x" * 101, None)),
+         (2, 123456789.1, "OK", None, (123456789.1, "ok", "2024-02-31")), (3, None, None, None, (None, None, None))],
+        "id long, tempo_reparo_h double, cidade string, data date, "
+        "_bruto struct<tempo_reparo_h:double,cidade:string,data:string>",
     )
-    got = {(r.id, r.coluna, r.motivo) for r in check_column_types_of("t", df, "id", "data").collect()}
-    assert got == {(1, "cidade", "tamanho"), (2, "tempo_reparo_h", "numero"), (2, "data", "data")}
+    got = {(r.id, r.coluna, r.motivo, r.valor) for r in check_column_types_of("t", df, "id", "data").collect()}
+    assert got == {(1, "cidade", "tamanho", " " + "x" * 101), (2, "tempo_reparo_h", "numero", "1.234567891E8"),
+                   (2, "data", "data", "2024-02-31")}
     rounded = spark.range(1).select(F.lit(2.345).try_cast("decimal(10,2)").cast("string")).first()[0]
     assert rounded == "2.35"
 
