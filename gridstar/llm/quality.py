@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The model learns from at most about this many labelled texts of each class, picked by a hash of the id.
-TRAINING_TEXTS = 4_000
+TRAINING_TEXTS = 2_000
 BUCKETS = 1 << 16  # vectors in the table; a power of two
 DIMENSIONS = 8
 CHARACTERS = (2, 3, 4)  # bytes of an n-gram
@@ -120,22 +120,23 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["label", "buckets", "shares"])
 
 
-def fit(labelled: DataFrame, max_texts: int = TRAINING_TEXTS, seed: int = 11) -> QualityModel:
-    """Learn from rows ``(doc_id, text, label)`` with labels 0 and 1.
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS, seed: int = 11) -> QualityModel:
+    """Learn from ``docs(doc_id, text)`` with ``labels(doc_id, label)``, a label being 0 or 1.
 
     At most about ``max_texts`` of each class take part; a rarer class weighs as much as its share.
+    Labels are sampled before they meet the texts, so the join broadcasts few ids and moves no text.
     """
-    labelled = labelled.where("label in (0, 1) and doc_id is not null").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    labels = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     total = sum(sizes.values())
-    if not total:
-        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.5)
     part = F.lit(0)
     for label, size in sizes.items():
         part = F.when(F.col("label") == label, min(1 << 20, int((1 << 20) * max_texts / size) + 1)).otherwise(part)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < part)
-    rows = sample.select("text", "label").mapInArrow(_count_grams, "label int, buckets binary, shares binary").toPandas()
+    sample = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < part)
+    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+            .select("text", "label").mapInArrow(_count_grams, "label int, buckets binary, shares binary").toPandas())
+    if rows.empty:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.5)
     taken = rows["label"].value_counts()
     weight = {label: (sizes[label] / total) * len(rows) / taken[label] for label in taken.index}
     # Sorted, so that the outcome does not depend on the order in which tasks end.
@@ -201,6 +202,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()).select(
         "doc_id", F.col("quality").alias("label"))
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit(docs, labels)
     return score(docs, model, [held_out().alias("held_out")]).select(
         "doc_id", "held_out", "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -30,7 +30,7 @@ def gram_count(text):
 
 
 def test_grams_depend_on_their_text_alone(odd_texts):
-    texts = [t or "" for t in odd_texts if "\x1c" not in (t or "")]
+    texts = [t or "" for t in odd_texts]
     together, alone = grams(texts), [grams([t])[0] for t in texts]
     assert together == alone
     assert [c.total() for c in together] == [gram_count(t) for t in texts]
@@ -49,7 +49,7 @@ def test_held_out_accuracy(spark):
     rows = [(i, *made_up(i), "x") for i in range(900)]
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame(rows, LABELLED).repartition(4)
-    model = quality.fit(docs.where("doc_id % 4 != 2"))
+    model = quality.fit(docs, docs.where("doc_id % 4 != 2"))
     got = {r.doc_id: r.score for r in quality.score(docs, model).collect()}
     held = [(got[i], label) for i, _, label, _ in rows if i % 4 == 2]
     assert np.mean([(s >= quality.GOOD_FROM) == label for s, label in held]) > 0.97
@@ -58,16 +58,17 @@ def test_held_out_accuracy(spark):
 def test_odd_tables(spark, odd_docs, no_docs):
     nothing = spark.createDataFrame([], LABELLED)
     for labelled in (nothing, spark.createDataFrame([(1, "a b", 1, ""), (2, None, None, ""), (None, "x", 0, "")], LABELLED)):
-        model = quality.fit(labelled)
+        model = quality.fit(labelled, labelled)
         assert quality.score(no_docs, model).count() == 0
         scores = [r.score for r in quality.score(odd_docs, model).collect()]
         assert len(scores) == odd_docs.count()
         assert all(0 <= s <= 1 for s in scores)
-    assert {r.score for r in quality.score(odd_docs, quality.fit(nothing)).collect()} == {0.5}
+    assert {r.score for r in quality.score(odd_docs, quality.fit(odd_docs, nothing)).collect()} == {0.5}
 
 
 @pytest.mark.parametrize("limit", [50, 10_000])
 def test_sample_is_bounded(spark, limit):
     rows = [(i, *made_up(i), "x") for i in range(600)]
-    model = quality.fit(spark.createDataFrame(rows, LABELLED), max_texts=limit)
+    docs = spark.createDataFrame(rows, LABELLED)
+    model = quality.fit(docs, docs, max_texts=limit)
     assert np.isfinite(model.pull).all()
