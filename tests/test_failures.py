@@ -29,6 +29,15 @@ def test_a_failed_dataset_does_not_stop_the_others(spark, odd, tmp_path, name, b
     assert set(written) == {"dim_localidade", *tables.DATASETS} - {name}
 
 
+@pytest.mark.parametrize("name", ["clientes", "perdas_energia"])
+def test_loads_and_exports_go_on_without_a_dataset(spark, odd, tmp_path, name):
+    source = copy_without(odd, tmp_path / "source", name, False)
+    status = {r.tabela: r.status for r in star.load_star_tables(spark, source).collect()}
+    assert set(status) == set(star.STAR_TABLES) and [t for t, s in status.items() if s == "failed"] == [name]
+    assert {r.dataset for r in star.export_cleaned_csv(spark, source).collect()} == set(tables.DATASETS) - {name}
+    assert star.check_fact_location_keys(spark, source).count() == 0
+
+
 def test_a_first_run_needs_no_stored_dimension(spark, odd, tmp_path):
     source = copy_without(odd, tmp_path / "source", "dim_localidade", False)
     rows = conform.conform_incidents(spark, source)
