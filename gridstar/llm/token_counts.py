@@ -11,9 +11,12 @@ own, and columns other than the id and the text are not looked at.
 
 from __future__ import annotations
 
+import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
+from unicodedata import combining
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,10 @@ _END = "</w>"  # marks a token that closes a word in the vocabulary
 _counters: dict[bytes, PrefixCounter] = {}
 
 
+def _is_contraction(piece: str) -> bool:
+    return len(piece) > 1 and piece[0] == "'" and piece[-1].isalpha()
+
+
 class PrefixCounter:
     """Token counts of every prefix of a text."""
 
@@ -46,6 +53,8 @@ class PrefixCounter:
         self._closing = {t[:-len(_END)] for t in model["vocab"] if t.endswith(_END)}
         self._open = {t for t in model["vocab"] if not t.endswith(_END)}
         self._longest = max(map(len, self._closing | self._open))
+        self._special = re.compile("|".join(re.escape(t["content"]) for t in self._encoder.added) or r"(?!)")
+        self._normal = Memory(self._encoder.library.normalizer.normalize_str)
         self._alone = Memory(lambda token: self._rules.merge(self._symbols(token)) == [token])
         self._sizes = Memory(lambda piece: len(self._encoder.encode_piece(piece)))
         self._word_sizes = Memory(lambda word: len(self._encoder.encode_word(word)))
@@ -69,16 +78,17 @@ class PrefixCounter:
         """True when the token stands after ``left``, or at a piece's start after None."""
         return self._alone[token] if left is None else self._rules.compatible(left, token, self._symbols)
 
-    def prefix_tokens(self, piece: str) -> list[int]:
-        """Tokens of each prefix of one piece, written in the vocabulary's signs."""
-        last: list[str | None] = [None]  # last token while the word goes on
-        count, closed = [0], []
-        for end in range(1, len(piece) + 1):
+    def prefix_tokens(self, piece: str, last: list[str | None] | None = None, count: list[int] | None = None) -> list[int]:
+        """Tokens of each prefix of one piece, written in the vocabulary's signs.
+
+        ``last`` and ``count`` hold, for each prefix whose word goes on, its last token and its
+        number of tokens.  Given those of some first prefixes, the search goes on from there.
+        """
+        last, count, closed = [None] if last is None else last, [0] if count is None else count, []
+        for end in range(len(last), len(piece) + 1):
             found = ended = 0
             for start in range(max(0, end - self._longest), end):
                 part = piece[start:end]
-                if start and last[start] is None:
-                    continue
                 if not ended and part in self._closing and self._follows(last[start], part + _END):
                     closed.append(count[start] + 1)
                     ended = 1
@@ -93,18 +103,100 @@ class PrefixCounter:
         return closed
 
     def _piece_counts(self, piece: str) -> bytes:
-        if piece[0] == "'" and piece[-1].isalpha():  # a contraction; cut short, it is two pieces
-            return self._word_counts(piece)
+        if _is_contraction(piece):
+            return array("I", self._encoded_prefixes(piece)).tobytes()
         counts = self.prefix_tokens(piece.translate(self._encoder.spelling))
         if not piece.isascii():  # such a character is several signs long; the count after its last one holds
             ends = accumulate(len(c.encode("utf-8")) for c in piece)
             counts = [counts[e - 1] for e in ends]
         return array("I", counts).tobytes()
 
+    def _encoded_prefixes(self, text: str) -> list[int]:
+        """Each prefix encoded by the library: for contractions, which are two pieces when cut short."""
+        return [len(self._encoder.encode_word(text[:k])) for k in range(1, len(text) + 1)]
+
     def _word_counts(self, word: str) -> bytes:
-        encode = self._encoder.library.encode
-        return array("I", [len(encode(word[:k], add_special_tokens=False).ids)
-                           for k in range(1, len(word) + 1)]).tobytes()
+        """Tokens of each prefix of a word in any script."""
+        counts, before, at = array("I"), 0, 0
+        for special in self._special.finditer(word):
+            # Cut short, a special token is plain text that goes on from what stands before it.
+            inside = self._run_counts(word[at:special.end() - 1])
+            counts.extend(before + n for n in inside)
+            before += 1 + (inside[special.start() - at - 1] if special.start() > at else 0)
+            counts.append(before)
+            at = special.end()
+        counts.extend(before + n for n in self._run_counts(word[at:]))
+        return counts.tobytes()
+
+    def _clusters(self, word: str) -> list[tuple[str, str]]:
+        """The word in parts that are normalised independently, each with its normal form."""
+        alone = [self._normal[c] for c in word]
+        normalise = self._encoder.library.normalizer.normalize_str
+        if "".join(alone) == normalise(word) and not any(map(combining, word)):
+            return list(zip(word, alone))
+        parts: list[tuple[str, str]] = []
+        blank = False
+        for c, normal in zip(word, alone):
+            if normal == " ":  # a run of blanks becomes a single one
+                parts.append((c, "" if blank else " "))
+            elif parts and not blank and (combining(c) or normalise(parts[-1][0] + c) != parts[-1][1] + normal):
+                parts[-1] = (parts[-1][0] + c, normalise(parts[-1][0] + c))
+            else:
+                parts.append((c, normal))
+            blank = normal == " "
+        return parts
+
+    def _run_counts(self, word: str) -> list[int]:
+        """Tokens of each prefix of a word without special tokens.
+
+        The prefixes of the word's normal form are counted piece by piece.  Where a cut parts
+        a character from its accent, the prefix ends in another character than the whole word
+        has there, and the search goes on with that one from the last place they share.
+        """
+        clusters = self._clusters(word)
+        whole = "".join(normal for _, normal in clusters)
+        if whole != self._encoder.library.normalizer.normalize_str(word):
+            return self._encoded_prefixes(word)
+        split = self._encoder.library.pre_tokenizer.pre_tokenize_str
+        ends = [0, *accumulate(len(c.encode("utf-8")) for c in whole)]
+        counts, pieces = [0], []
+        for signs, (start, stop) in split(whole):
+            counts += counts[-1:] * (start + 1 - len(counts))  # blanks between pieces
+            before, last, count = counts[-1], [None], [0]
+            pieces.append((start, before, signs, last, count))
+            if _is_contraction(whole[start:stop]):
+                counts += [before + n for n in self._encoded_prefixes(whole[start:stop])]
+            else:
+                closed = self.prefix_tokens(signs, last, count)
+                counts += [before + closed[e - ends[start] - 1] for e in ends[start + 1:stop + 1]]
+        counts += counts[-1:] * (len(whole) + 1 - len(counts))
+        starts = [p[0] for p in pieces]
+
+        def count_with(at: int, tail: str) -> int | None:
+            """Tokens of the first ``at`` characters followed by ``tail``, unless a contraction may span both."""
+            if "'" in whole[max(0, at - 2):at]:
+                return None
+            total, shared = counts[at], whole[max(0, at - 1):at]
+            for signs, (start, stop) in split(shared + tail):
+                if start >= len(shared):
+                    total += len(self._encoder.library.model.tokenize(signs))
+                elif stop > len(shared):
+                    first, before, piece, last, count = pieces[bisect_right(starts, at - 1) - 1]
+                    here = ends[at] - ends[first]
+                    low = max(0, here - self._longest)
+                    signs = piece[low:here] + signs[ends[at] - ends[at - 1]:]
+                    total = before + self.prefix_tokens(signs, last[low:here + 1], count[low:here + 1])[-1]
+            return total
+
+        out, at = [], 0
+        for raw, normal in clusters:
+            for k in range(1, len(raw)):
+                cut = self._normal[raw[:k]]
+                found = counts[at + len(cut)] if normal.startswith(cut) else count_with(at, cut)
+                out.append(len(self._encoder.encode_word(word[:len(out) + 1])) if found is None else found)
+            at += len(normal)
+            out.append(counts[at])
+        return out
 
     def total_and_fit(self, text: str | None, budget: int) -> tuple[int, int]:
         """Tokens of the whole text, and characters of its longest prefix within the budget.

@@ -14,12 +14,14 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from sys import getsizeof
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-# Distinct pieces a process remembers before it starts afresh.
+# Distinct pieces a process remembers before it starts afresh, and the bytes that they and their answers may take.
 CACHE_SIZE = 1_000_000
+CACHE_BYTES = 128 << 20
 
 # Texts of these characters alone are lower-cased and split here as the library
 # does it.  In any other text the library itself encodes each word.
@@ -50,14 +52,19 @@ def is_plain(text: str) -> bool:
 class Memory(dict):
     """Answers by key, worked out on first use and forgotten all at once when full."""
 
-    def __init__(self, answer: Callable[[str], object], size: int = CACHE_SIZE):
+    def __init__(self, answer: Callable[[str], object], size: int = CACHE_SIZE, size_bytes: int = CACHE_BYTES):
         super().__init__()
-        self._answer, self._size = answer, size
+        self._answer, self._size, self._size_bytes, self._held = answer, size, size_bytes, 0
 
     def __missing__(self, key: str):
-        if len(self) >= self._size:
+        found = self._answer(key)
+        own = getsizeof(key) + getsizeof(found)
+        if len(self) >= self._size or self._held + own > self._size_bytes:
             self.clear()
-        self[key] = found = self._answer(key)
+            self._held = 0
+        if own <= self._size_bytes:
+            self[key] = found
+            self._held += own
         return found
 
 
@@ -71,7 +78,8 @@ class PieceEncoder:
         self.library = Tokenizer.from_str(definition.decode("utf-8"))
         self.library.no_truncation()
         self.library.no_padding()
-        self.model = json.loads(definition)["model"]
+        settings = json.loads(definition)
+        self.model, self.added = settings["model"], settings["added_tokens"]
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How the vocabulary writes control characters and those outside ASCII: one sign per byte.
         self.spelling = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in (*range(32), 127, *range(0xA1, 0x100))}

@@ -1,5 +1,6 @@
 """Token counts, the token archive and SentencePiece encoding against the tokenizer libraries."""
 
+import unicodedata
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridstar.llm import piece_transducer, range_coder, token_archive, token_counts
-from gridstar.llm.word_tokens import PieceEncoder, share_file, vocabulary_path
+from gridstar.llm.word_tokens import Memory, PieceEncoder, share_file, vocabulary_path
 
 WORDS, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -28,7 +29,8 @@ def ids(library, text):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.text(alphabet="abe th'sréß,.!\n\t 019ǅ日́<|", max_size=40))
+@given(st.lists(st.sampled_from([*"abe th'sréß,.!\n\t 019ǅ日か각가ᄂ\u3000\u0301\u0323\u3099\u1161\u11a8ำ<|", "<|endoftext|>", "'re"]),
+                max_size=40).map("".join))
 def test_prefix_counts_equal_the_library_at_every_cut(text):
     counter = token_counts.PrefixCounter.of(read(WORDS))
     expected = [len(ids(counter._encoder.library, text[:k])) for k in range(1, len(text) + 1)]
@@ -38,6 +40,24 @@ def test_prefix_counts_equal_the_library_at_every_cut(text):
         assert counter.total_and_fit(text, budget) == (expected[-1] if text else 0, fits[-1] if fits else 0)
 
 
+@pytest.mark.parametrize("form", ["NFC", "NFD"])
+def test_long_texts_without_spaces(library, form):
+    rng = np.random.default_rng(3)
+    signs = np.where(rng.random(20_000) < 0.5, rng.integers(0x3042, 0x3090, 20_000), rng.integers(0x4E00, 0x5E00, 20_000))
+    text = unicodedata.normalize(form, "".join(map(chr, signs)))
+    counts = token_counts.PrefixCounter.of(read(WORDS)).counts(text)
+    assert len(counts) == len(text)
+    for k in (1, 17, 999, 5_000, 12_345, len(text)):
+        assert counts[k - 1] == len(ids(library, text[:k]))
+
+
+def test_memory_is_bounded_by_size():
+    memory = Memory(lambda key: key * 2, size_bytes=10_000)
+    for i in range(100):
+        assert memory[f"{i:400}"] == f"{i:400}" * 2 and len(memory) <= 10
+    assert memory["x" * 20_000] == "x" * 40_000 and "x" * 20_000 not in memory
+
+
 def test_document_counts(spark, library, odd_docs, no_docs):
     definition = share_file(spark, vocabulary_path(WORDS))
     got = token_counts.count_tokens(odd_docs, definition, limit=50, with_prefixes=True).collect()
