@@ -4,8 +4,9 @@ The patterns find assigned passwords and tokens, access keys and long hex runs.
 A random field tags each word as the beginning, inside or outside of a secret
 from its shape, its neighbours and its file; what it tags beside the patterns'
 spans is added to them.  It learns from a bounded number of the secrets that the
-patterns find in all texts, and from a sample of other words, and so carries over
-to secrets of similar shape.
+patterns find in all texts, and from a sample of other words.  Each secret is shown
+a second time without the keyword or prefix that gave it away, so that shape and
+neighbours must decide, and the field finds secrets that no pattern names.
 
 Decoding is exact Viterbi.  A word whose emission favours "outside" by more than
 all transitions could make up for is outside on every best path, so only the
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ TRAINING_TEXTS = 5_000
 # The field is fitted on at most so many windows of words with and without secrets.
 TRAINING_WINDOWS = 3_000
 WINDOW = 15
+# Only a value of this length that mixes letters and digits can be told without its name.
+NAMELESS_LENGTH = 12
 
 _KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -153,20 +157,42 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def _tags(words: Words, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Tags of all words as the patterns' spans give them."""
+def hide_names(text: str) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the keywords and prefixes of its secrets, and the places of those still to be told."""
+    parts, places, at, size = [], [], 0, 0
+    for start, kind, end in base_spans(text):
+        if start < at:
+            continue
+        named = _ASSIGN.match(text, start) if KINDS[kind] == "assign" else None
+        value = named[2] if named else text[start:end].removeprefix("AKIA")
+        parts += [text[at:start], value]
+        size += start - at + len(value)
+        if len(value) >= NAMELESS_LENGTH and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+            places.append((size - len(value), size))
+        at = end
+    return "".join([*parts, text[at:]]), places
+
+
+def _tags(words: Words, text: str, places: list[tuple[int, int]]) -> np.ndarray:
+    """Tags of a text's words, given the places of its secrets in characters."""
     tags = np.full(len(words.starts), _OUTSIDE)
-    for text, (begin, end) in enumerate(zip(np.concatenate([[0], ends[:-1]]), ends)):
-        raw = data[begin:end].tobytes().decode("utf-8", "replace")
-        for start, _, stop in base_spans(raw):
-            a, b = (begin + len(raw[:at].encode("utf-8")) for at in (start, stop))
-            own = np.flatnonzero((words.starts < b) & (words.stops > a) & (words.text == text))
-            tags[own] = np.where(tags[own] == _OUTSIDE, _INSIDE, tags[own])
-            if len(own):
-                tags[own[0]] = _BEGIN
+    for place in places:
+        a, b = (len(text[:at].encode("utf-8")) for at in place)
+        own = np.flatnonzero((words.starts < b) & (words.stops > a))
+        tags[own] = np.where(tags[own] == _OUTSIDE, _INSIDE, tags[own])
+        if len(own):
+            tags[own[0]] = _BEGIN
     return tags
 
 
+def _window(rows: np.ndarray, at: int) -> np.ndarray:
+    """The rows around one of a text's words; a short text is followed by empty words."""
+    start = max(0, min(at - WINDOW // 2, len(rows) - WINDOW))
+    found = rows[start:start + WINDOW]
+    empty = np.int8([[0] * len(_SIZES) + [_OUTSIDE]])
+    return np.concatenate([found, np.repeat(empty, WINDOW - len(found), axis=0)])
+
+
 def fit(docs: DataFrame, max_texts: int = TRAINING_TEXTS, max_windows: int = TRAINING_WINDOWS) -> SecretField | None:
     """Fit the field on windows around secrets of all texts and on others of a sample; None without any secret."""
     total = docs.select("doc_id").count()
@@ -175,21 +201,25 @@ def fit(docs: DataFrame, max_texts: int = TRAINING_TEXTS, max_windows: int = TRA
     def windows(batches: Iterator[pa.RecordBatch], secret: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            texts = batch.column(0).fill_null("")
-            if secret:
-                texts = texts.filter(pa.array([bool(base_spans(t.as_py())) for t in texts], pa.bool_()))
-            for _, data, ends in _slices(texts):
-                words = read_words(data, ends)
-                tags = _tags(words, data, ends)
-                rows = np.column_stack([words.features, tags]).astype(np.int8)
-                if len(rows) < WINDOW:  # a short text is followed by empty words
-                    rows = np.concatenate([rows, np.tile(np.int8([0] * len(_SIZES) + [_OUTSIDE]), (WINDOW - len(rows), 1))])
-                # Words spread over the sampled texts stand for what is no secret.
-                for at in np.flatnonzero(tags == _BEGIN) if secret else np.arange(WINDOW, len(tags), 40 * WINDOW):
-                    a = min(max(0, int(at) - WINDOW // 2), len(rows) - WINDOW)
-                    found = rows[a:a + WINDOW]
-                    if secret or (found[:, -1] == _OUTSIDE).all():
-                        out.append(found.tobytes())
+            for text in batch.column(0).fill_null("").to_pylist():
+                places = [(start, end) for start, _, end in base_spans(text)]
+                if secret and not places:
+                    continue
+                for shown, known in [(text, places), hide_names(text)] if secret else [(text, places)]:
+                    data = np.frombuffer(shown.encode("utf-8"), dtype=np.uint8)
+                    words = read_words(data, np.array([len(data)]))
+                    tags = _tags(words, shown, known)
+                    rows = np.column_stack([words.features, tags]).astype(np.int8)
+                    if secret:
+                        chosen = np.flatnonzero(tags == _BEGIN)
+                    else:  # words spread over the sampled texts, and those with digits: addresses, numbers, codes
+                        start = crc32(data) % max(1, min(len(tags), 40 * WINDOW))
+                        coded = (words.features[:, 0] >= 3) & (words.features[:, 1] > 0)
+                        chosen = [*range(start, len(tags), 40 * WINDOW), *np.flatnonzero(coded)]
+                    for at in chosen:
+                        found = _window(rows, int(at))
+                        if secret or (found[:, -1] == _OUTSIDE).all():
+                            out.append(found.tobytes())
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["packed"])
 
