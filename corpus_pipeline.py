@@ -34,13 +34,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, and one of rows that repeat id and text."""
-    extra = near_text.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(broadcast_if_small(extra), "doc_id", "left_anti")
-    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    return (left.join(repeated, "doc_id", "left_anti")
-            .unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    """Keep one document of each near-duplicate group, and one of rows that repeat id and text.
+
+    Different texts under one id are told apart, so one of them can go while the others stay.
+    """
+    repeated = broadcast_if_small(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                                  .where("n > 1").select(F.col("doc_id").alias("again")))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    # A number beyond all ids names one text of a repeated id.
+    own_number = F.xxhash64("doc.doc_id", "doc.text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = (docs.select(whole).join(repeated, F.col("doc.doc_id") == F.col("again"), "left")
+            .select(F.when(F.col("again").isNull(), F.col("doc.doc_id").cast("long")).otherwise(own_number).alias("row"),
+                    F.col("again").isNotNull().alias("shared"), "doc"))
+    found = near_text.near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    left = rows.join(broadcast_if_small(found.where("not kept").select(F.col("doc_id").alias("row")).distinct()), "row", "left_anti")
+    return left.where("not shared").unionByName(left.where("shared").dropDuplicates(["row"])).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
