@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from conftest import prose
 
 
 def test_stages_keep_columns_and_clean_documents(spark, odd_docs, no_docs, tmp_path):
@@ -28,3 +29,12 @@ def test_documents_without_language_labels_stay(spark, odd_docs):
     assert kept.columns == docs.columns
     with_letters = [r for r in docs.collect() if any(map(str.isalpha, r.text or ""))]
     assert with_letters and sorted(map(str, kept.collect())) == sorted(map(str, with_letters))
+
+
+def test_texts_under_one_id_are_judged_apart(spark, odd_docs):
+    base = prose(11, 90)
+    texts = [(1, base), (2, base + " tail"), (2, prose(12, 90)), (2, prose(12, 90)), (3, prose(13, 90)), (3, None), (3, None),
+             (None, prose(14, 90))]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1, "a", "b", 2) for i, t in texts], odd_docs.schema)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([texts[0], texts[2], texts[4], texts[5], texts[7]], key=str)
