@@ -224,19 +224,24 @@ class PrefixCounter:
             before += size
         raise AssertionError("the pieces' counts add up to the total")
 
-    def counts(self, text: str | None) -> np.ndarray:
-        """Tokens of ``text[:1]``, ``text[:2]`` and so on to the whole text."""
+    def counts(self, text: str | None, checked: bool = False) -> np.ndarray:
+        """Tokens of ``text[:1]``, ``text[:2]`` and so on to the whole text.
+
+        With ``checked`` the last count is compared with the encoding of the whole text.
+        """
         if not text:
             return np.zeros(0, dtype=np.uint32)
         if is_plain(text):
-            parts, known = PIECES.findall(text.lower()), self._pieces
+            parts, known, sizes = PIECES.findall(text.lower()), self._pieces, self._sizes
         else:
-            parts, known = WORDS.findall(text), self._words
+            parts, known, sizes = WORDS.findall(text), self._words, self._word_sizes
         if not parts:
             return np.zeros(len(text), dtype=np.uint32)
         inside = np.frombuffer(b"".join(map(known.__getitem__, parts)), dtype=np.uint32)
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         before = np.cumsum(inside[np.cumsum(lengths) - 1], dtype=np.uint32)
+        if checked and before[-1] != (total := sum(map(sizes.__getitem__, parts))):
+            raise ValueError(f"prefixes count {before[-1]} tokens where the whole text has {total}")
         counted = np.concatenate([[0], inside + np.repeat(np.concatenate([[0], before[:-1]]), lengths)])
         signs = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         blank = ((signs >= 9) & (signs <= 13)) | (signs == 32)
@@ -264,15 +269,15 @@ def count_tokens(docs: DataFrame, definition, limit: int = TOKEN_LIMIT, with_pre
             start, held, rows = 0, 0, []
             for at, text in enumerate(batch.column(1), 1):
                 text, packed = text.as_py() or "", None
-                total, fitting = counter.total_and_fit(text, limit)
                 if with_prefixes:
-                    counts = counter.counts(text)
-                    whole, fits = int(counts[-1]) if text else 0, np.flatnonzero(counts <= limit)
-                    if whole != total:
-                        raise ValueError(f"prefixes count {whole} tokens where the whole text has {total}")
-                    total, fitting = whole, int(fits[-1]) + 1 if len(fits) else 0
+                    counts = counter.counts(text, checked=True)
+                    # Contractions can lower a count by one, so the last prefix that fits is looked for.
+                    fits = np.flatnonzero(counts <= limit)
+                    total, fitting = int(counts[-1]) if text else 0, int(fits[-1]) + 1 if len(fits) else 0
                     packed = counts.astype("<u4").tobytes()
                     held += len(packed)
+                else:
+                    total, fitting = counter.total_and_fit(text, limit)
                 rows.append((len(text.encode("utf-8")), total, total > limit, fitting, packed))
                 if at < batch.num_rows and len(rows) < SLICE_ROWS and held < SLICE_BYTES:
                     continue
