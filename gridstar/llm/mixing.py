@@ -43,6 +43,8 @@ MARGINS = ("source", "lang", "topic")
 MAX_ROUNDS = 60
 # Weights have settled when a round moves less than this share of all tokens.
 TOLERANCE = 1e-4
+# Rounds that are computed in one go, before weights are stored and looked at.
+ROUNDS_AT_ONCE = 5
 
 
 def _profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -136,8 +138,9 @@ def attainable(shares: DataFrame, margin: str, cells: DataFrame, wanted_tokens:
     low, high = 0.0, rated.agg(F.max(F.col("most") / F.col("share"))).first()[0] or 0.0
     while high - low > 1e-6 * high:  # each pass narrows the factor 64 times
         steps = [low + (high - low) * i / 64 for i in range(65)]
-        sums = rated.agg(*(F.sum(F.least("most", F.col("share") * s)) for s in steps)).first()
-        at = max(1, next((i for i, x in enumerate(sums) if x >= 1), 64))
+        tried = rated.select("most", "share", F.posexplode(F.lit(steps)).alias("at", "step"))
+        enough = tried.groupBy("at").agg(F.sum(F.least("most", F.col("share") * F.col("step"))).alias("sum")).where("sum >= 1")
+        at = max(1, enough.agg(F.min("at")).first()[0] or 64)
         low, high = steps[at - 1], steps[at]
     return rated.select(margin, F.least("most", F.col("share") * high).alias("share"))
 
@@ -175,10 +178,11 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], wanted_tokens: floa
         known = known & (F.coalesce(f"{margin}_share", F.lit(0.0)) > 0)
     every = materialize(fitted.withColumn("known", known))
     fitted = every.where("known")
-    for _ in range(MAX_ROUNDS):
-        fitted = fitted.withColumn("last", F.col("weight"))
-        for margin in targets:
-            fitted = fit_margin(fitted, margin)
+    for _ in range(0, MAX_ROUNDS, ROUNDS_AT_ONCE):
+        for _ in range(ROUNDS_AT_ONCE):
+            fitted = fitted.withColumn("last", F.col("weight"))
+            for margin in targets:
+                fitted = fit_margin(fitted, margin)
         fitted = materialize(fitted)
         if (fitted.agg(F.sum(F.abs(F.col("weight") - F.col("last")))).first()[0] or 0.0) < TOLERANCE:
             break
