@@ -17,7 +17,8 @@ no tokens and are never sampled.  Rows that repeat an id and text share their fa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,13 @@ from gridstar.llm.shingles import word_hashes
 from gridstar.operators.sizing import broadcast_if_small
 from gridstar.session import materialize
 
-# Topics are clusters of word profiles, fitted on about this many documents.
+# Topics are clusters of the word profiles of all documents, settled after at most this many passes.
 TOPICS = 8
-TOPIC_SAMPLE = 4_000
+TOPIC_PASSES = 20
 _FEATURES = 128
+# Length of profiles and centres, in whole numbers: their products stay below 2 ** 24, so float32
+# adds them without rounding, and topics don't depend on how the documents are partitioned.
+_UNIT = 4_000
 _SLICE_BYTES = 2 << 20
 
 # Targets of the documents job: shares are flattened by this power, and half the tokens are kept.
@@ -48,7 +52,7 @@ ROUNDS_AT_ONCE = 5
 
 
 def _profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Number of words, and unit word profile over hashed features, for slices of a string column."""
+    """Number of words, and word profile of length ``_UNIT`` over hashed features, for slices of a string column."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
@@ -62,33 +66,69 @@ def _profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         counts = np.bincount(row * _FEATURES + feature, minlength=n * _FEATURES).reshape(n, _FEATURES)
         tokens = counts.sum(1)
         roots = np.sqrt(counts / np.maximum(tokens, 1)[:, None])
-        yield tokens, roots
+        yield tokens, np.rint(roots * _UNIT).astype(np.float32)
         first = last
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, max_rows: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of word-profile clusters, from at most about ``max_rows`` documents picked by a hash."""
-    total = docs.select("doc_id").count()
-    part = int((1 << 20) * min(1, max_rows / max(total, 1)))
-
+def _totals(profiles: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Sum over all profiles of a small matrix of whole numbers that ``summarise`` gives for some of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            for held in batch.column(0):
+                total += summarise(np.frombuffer(held.as_buffer(), dtype=np.int16).reshape(-1, _FEATURES)).astype(np.int64)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total.ravel()[at], pa.int64())], ["at", "total"])
+
+    sums = profiles.mapInArrow(run, "at long, total long").groupBy("at").agg(F.sum("total")).collect()
+    found = np.zeros(shape, dtype=np.int64)
+    for at, total in sums:
+        found.flat[at] = total
+    return found
+
+
+def _centres(sums: np.ndarray) -> np.ndarray:
+    return np.rint(sums * (_UNIT / np.linalg.norm(sums, axis=1, keepdims=True))).astype(np.float32)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of word-profile clusters, fitted on every document that has words.
+
+    Clusters start on different sides of the mean along the directions in which profiles vary
+    most.  Each pass then moves every centre to the mean of the profiles nearest to it.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, profile in _profiles(batch.column(0)):
-                found = profile[tokens > 0].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found], pa.binary())], ["profile"])
+                held = profile[tokens > 0].astype(np.int16)
+                yield pa.RecordBatch.from_arrays([pa.array([held.tobytes()], pa.binary())], ["profiles"])
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 20)) < part).select("text")
-    rows = sorted(r[0] for r in picked.mapInArrow(run, "profile binary").collect())
-    if not rows:
+    def products(held: np.ndarray) -> np.ndarray:
+        points = np.column_stack([np.ones(len(held)), held])
+        return points.T @ points
+
+    profiles = materialize(docs.select("text").mapInArrow(pack, "profiles binary"))
+    moments = _totals(profiles, products, (_FEATURES + 1, _FEATURES + 1)).astype(np.float64)
+    n = moments[0, 0]
+    if not n:
         return np.zeros((1, _FEATURES), dtype=np.float32)
-    points = np.frombuffer(b"".join(rows), dtype=np.float32).reshape(-1, _FEATURES)
-    centres = points[:: max(1, len(points) // topics)][:topics].copy()
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(1)
-        for t in range(len(centres)):
-            if (nearest == t).any():
-                mean = points[nearest == t].mean(0)
-                centres[t] = mean / np.linalg.norm(mean)
+    mean = moments[0, 1:] / n
+    spread, axes = np.linalg.eigh(moments[1:, 1:] / n - np.outer(mean, mean))
+    sides = np.array(list(product((1, -1), repeat=max(1, (topics - 1).bit_length())))[:topics])
+    steps = np.sqrt(np.maximum(spread, 0))[::-1][:sides.shape[1]]
+    centres = _centres(mean + (sides * steps) @ axes[:, ::-1][:, :sides.shape[1]].T)
+    for _ in range(TOPIC_PASSES):
+        def nearest_sums(held: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
+            nearest = (held.astype(np.float32) @ centres.T).argmax(1)
+            return (nearest == np.arange(len(centres))[:, None]).astype(np.float64) @ held
+
+        sums = _totals(profiles, nearest_sums, centres.shape)
+        used = sums.any(1)
+        moved = centres.copy()
+        moved[used] = _centres(sums[used])
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
