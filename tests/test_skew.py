@@ -4,6 +4,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from gridstar.operators import sizing
 from gridstar.operators.skew import heavy_keys, join_lookup
 from gridstar.plans import deliveries
 from gridstar.sources import tables
@@ -49,3 +50,11 @@ def test_check_reads_only_touched_ranges(spark, tmp_path):
     held = deliveries.stored_keys(late, str(tmp_path))
     assert [tuple(r) for r in held.collect()] == [(4321, "2024-01")]
     assert "PartitionFilters: [isnotnull(faixa" in held._jdf.queryExecution().toString()
+
+
+def test_shuffles_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with sizing.enough_tasks(spark.range(1001)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "21"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

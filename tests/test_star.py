@@ -9,7 +9,7 @@ from gridstar.jobs import JOBS
 from gridstar.plans.conform import clean_readings
 from gridstar.plans.readings import usable_readings
 from gridstar.plans.star import append_by_name
-from gridstar.sources import tables
+from gridstar.sources import sinks, tables
 from gridstar.sources.sinks import read_cleaned_csv, write_cleaned_csv
 
 
@@ -116,3 +116,12 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert "05/03/2024" in text and '""' in text
     back = read_cleaned_csv(df.schema, spark, path)
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+
+
+def test_exported_files_stay_small(spark, tmp_path, monkeypatch):
+    """A file is read back by one task, so a long export is several files."""
+    monkeypatch.setattr(sinks, "CSV_FILE_LINES", 10)
+    df, path = spark.range(0, 95, 1, 1), str(tmp_path / "export")
+    write_cleaned_csv(df, path)
+    assert len(list((tmp_path / "export").glob("part-*"))) == 10
+    assert read_cleaned_csv(df.schema, spark, path).distinct().count() == 95
