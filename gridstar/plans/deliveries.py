@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridstar.functions.dates import utc_date, year_month
 from gridstar.operators.dedup import drop_exact_duplicates
-from gridstar.operators.sizing import broadcast_if_small
+from gridstar.operators.sizing import broadcast_if_small, enough_tasks, tasks_for
 from gridstar.session import job_dir, materialize
 from gridstar.sources import tables
 
@@ -36,12 +36,19 @@ def check_and_store(readings: DataFrame, store: str, range_ids: int = RANGE_IDS)
     A delivery that is sent again replaces its stored rows in the ranges it touches, so a call that
     stopped halfway can be repeated.
     """
+    with enough_tasks(readings):
+        return _check_and_store(readings, store, range_ids)
+
+
+def _check_and_store(readings: DataFrame, store: str, range_ids: int) -> DataFrame:
     incoming = materialize(drop_exact_duplicates(readings).withColumns({
         "entrega": year_month(utc_date("recebido_em")), "faixa": F.floor(F.col("id_medicao") / range_ids)}))
-    counts = incoming.groupBy("id_medicao", "entrega").agg(F.count(F.lit(1)).alias("linhas"))
+    rows = incoming.select("id_medicao", "entrega", F.lit(1).cast("long").alias("linhas"))
     # A delivery that is on both sides keeps its incoming count.
     known = stored_keys(incoming, store).withColumn("linhas", F.lit(None).cast("long"))
-    every = counts.unionByName(known).groupBy("id_medicao", "entrega").agg(F.max("linhas").alias("linhas"))
+    # These rows are so narrow that a task sized by its bytes would hold many millions of them.
+    by_id = rows.unionByName(known).repartition(tasks_for(incoming.count()), "id_medicao")
+    every = by_id.groupBy("id_medicao", "entrega").agg(F.sum("linhas").alias("linhas"))
     earlier = F.lag("entrega").over(Window.partitionBy("id_medicao").orderBy("entrega"))
     found = materialize(every.withColumn("entrega_anterior", earlier).where(
         F.col("linhas").isNotNull() & ((F.col("linhas") > 1) | F.col("entrega_anterior").isNotNull())).select(
