@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from gridstar.functions.dates import parse_date_text
 from gridstar.operators.dedup import latest_per_key
+from gridstar.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from gridstar.plans.conform import READING_COLUMNS, clean_readings
 from gridstar.plans.readings import VERSION_ORDER
 from gridstar.session import job_dir, materialize, store_dir
@@ -73,6 +74,19 @@ def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Latest version of each id; stored rows whose id doesn't come again stay where they are, unshuffled."""
+    same = F.col("id_medicao").eqNullSafe(F.col("_id"))
+    sent = broadcast_if_small(incoming.select(F.col("id_medicao").alias("_id")))
+    again = materialize(current.select("id_medicao").join(sent, same, "left_semi")).withColumnRenamed("id_medicao", "_id")
+    rows = again.count()
+    if rows > BROADCAST_MAX_ROWS:
+        return latest_per_key(current.unionByName(incoming), "id_medicao", list(VERSION_ORDER))
+    again = broadcast_if_small(again, rows=rows)
+    rivals = current.join(again, same, "left_semi").unionByName(incoming)
+    return current.join(again, same, "left_anti").unionByName(latest_per_key(rivals, "id_medicao", list(VERSION_ORDER)))
+
+
 def merge_batch(batch: DataFrame, target: str, buckets: int = MERGE_BUCKETS) -> None:
     """Upsert a batch of raw readings into the keyed target.
 
@@ -85,13 +99,13 @@ def merge_batch(batch: DataFrame, target: str, buckets: int = MERGE_BUCKETS) ->
     if tables.path_exists(spark, target):
         touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
         current = spark.read.schema(incoming.schema).parquet(target).where(F.col("_bucket").isin(touched))
-        incoming = current.unionByName(incoming)
-    # Materialised because the write overwrites buckets that ``current`` reads.
-    # Rows stay spread by id as the version aggregate left them, so every task
-    # writes its share of each bucket folder; no bucket is written by one task.
-    merged = materialize(latest_per_key(incoming, "id_medicao", list(VERSION_ORDER)))
+        merged = _merged(current, incoming)
+    else:
+        merged = latest_per_key(incoming, "id_medicao", list(VERSION_ORDER))
+    # A dynamic overwrite replaces a bucket only once all its new rows are written, so they may
+    # come from that bucket.  Every task writes its share of each; no bucket is written by one task.
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(target))
+     .option("compression", "zstd").partitionBy("_bucket").parquet(target))
 
 
 def merge_reading_corrections(spark: SparkSession, source_dir: str) -> DataFrame:

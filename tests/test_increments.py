@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from gridstar.jobs import JOBS
 from gridstar.plans.conform import clean_readings
+from gridstar.operators.dedup import latest_per_key
+from gridstar.plans import increments
 from gridstar.plans.increments import incremental_load, merge_batch
+from gridstar.plans.readings import VERSION_ORDER
 from gridstar.sources import tables
 
 
@@ -43,3 +46,15 @@ def test_merge_equals_latest_and_replay_is_noop(spark, odd, tmp_path):
     assert same_rows(first, latest)
     merge_batch(raw.where(F.year("recebido_em") == 2024), target, buckets=4)
     assert same_rows(spark.read.parquet(target).drop("_bucket"), latest)
+
+
+def test_only_rows_sent_again_are_compared(spark, odd, monkeypatch):
+    raw = tables.medicoes(spark, odd)
+    want = latest_per_key(raw, "id_medicao", list(VERSION_ORDER))
+    stored = latest_per_key(raw.where("recebido_em < '2024-01-01'"), "id_medicao", list(VERSION_ORDER))
+    sent, compared = raw.where("recebido_em >= '2024-01-01'"), []
+    monkeypatch.setattr(increments, "latest_per_key", lambda df, *a: compared.append(df.count()) or latest_per_key(df, *a))
+    assert same_rows(increments._merged(stored, sent), want)
+    assert compared == [sent.count() + stored.join(sent, "id_medicao", "left_semi").count()]
+    monkeypatch.setattr(increments, "BROADCAST_MAX_ROWS", -1)
+    assert same_rows(increments._merged(stored, sent), want)
