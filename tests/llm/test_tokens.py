@@ -102,6 +102,19 @@ def test_range_coder_blocks_stand_alone_and_detect_damage():
         range_coder.decode_blocks([damaged], checks[:1], size)
 
 
+def test_frequent_ids_take_few_bits_whatever_comes_before():
+    values = np.random.default_rng(5).choice(np.arange(40_000, 40_016, dtype=np.uint32), 50_000)
+    payloads, _ = range_coder.encode_blocks(values)
+    assert sum(map(len, payloads)) < len(values)
+
+
+def test_known_words_are_not_split_again(library, monkeypatch):
+    encoder, text = PieceEncoder(read(WORDS)), "Well, it's 42 \x1c(été)\x0b twice: it's\x0cwell,"
+    assert encoder.ids(text).tolist() == ids(library, text)
+    monkeypatch.setattr("gridstar.llm.word_tokens.PIECES", None)
+    assert encoder.ids(text).tolist() == ids(library, text)
+
+
 def test_archive_gives_back_every_document(spark, library, odd_docs, no_docs, tmp_path):
     definition = share_file(spark, vocabulary_path(WORDS))
     token_archive.write_archive(odd_docs, definition, str(tmp_path / "some"))
