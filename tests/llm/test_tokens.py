@@ -4,6 +4,7 @@ import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -115,6 +116,31 @@ def test_known_words_are_not_split_again(library, monkeypatch):
     assert encoder.ids(text).tolist() == ids(library, text)
 
 
+def test_each_distinct_word_is_given_once_for_many_texts(library):
+    texts = [None, "", " One two,\x0btwo,", "日本 one", "ONE two, <|endoftext|>", "été ÉTÉ\x1cx"] * 50
+    found, numbers, words = PieceEncoder(read(WORDS)).distinct_words(pa.array(texts))
+    assert len(found) == 8  # "ONE" stays as it is beside a special token
+    ends = np.cumsum(words)
+    for text, start, end in zip(texts, ends - words, ends):
+        assert np.frombuffer(b"".join(found[i] for i in numbers[start:end]), np.uint32).tolist() == ids(library, text)
+
+
+def test_packed_ids_come_back_and_detect_damage():
+    for values in ([], [5], [1, 70_000, 3], list(range(40_000, 41_000))):
+        packed, check = range_coder.pack_ids(np.array(values, dtype=np.uint32))
+        assert range_coder.unpack_ids(packed, check).tolist() == values
+    for damaged in (packed[:10], packed[:-1], packed[:-1] + bytes([packed[-1] ^ 1])):  # cut or changed for the test
+        with pytest.raises(ValueError):
+            range_coder.unpack_ids(damaged, check)
+
+
+def test_segments_close_by_size(monkeypatch):
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(9)), "text": ["a" * 30, None, "b" * 250, "", "c" * 99, "d", "e", "f" * 100, "g"]})
+    monkeypatch.setattr(token_archive, "SEGMENT_BYTES", 100)
+    cut = [t.column(0).to_pylist() for t in token_archive._segments(iter([rows[:4], rows[4:4], rows[4:]]))]
+    assert cut == [[0, 1, 2], [3, 4, 5], [6, 7], [8]]
+
+
 def test_archive_gives_back_every_document(spark, library, odd_docs, no_docs, tmp_path):
     definition = share_file(spark, vocabulary_path(WORDS))
     token_archive.write_archive(odd_docs, definition, str(tmp_path / "some"))
